@@ -9,6 +9,7 @@ the characters Python's ``str.split()`` splits on.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,9 +40,7 @@ def strip_ws(c: Column | str) -> Column:
 
 def _make_fold_udf():
     # Built inside a function so that the UDF is shipped by value and needs
-    # nothing but the standard library on the Python workers.
-    import pandas as pd
-
+    # nothing but pandas and the standard library on the Python workers.
     @F.pandas_udf(T.StringType())
     def fold(s: pd.Series) -> pd.Series:
         import unicodedata
