@@ -64,6 +64,12 @@ def validate_update_rows(updates: DataFrame) -> DataFrame:
     )
 
 
+def with_update_checks(updates: DataFrame) -> DataFrame:
+    """Update rows with ``reasons`` and ``accepted`` appended; a narrow, stream-safe map."""
+    return updates.withColumn("reasons", _reasons(update_checks())).withColumn(
+        "accepted", F.size("reasons") == 0)
+
+
 def validate_updates(updates: DataFrame) -> DataFrame:
     """One row per distinct update_id: ``update_id``, ``drug_id``, ``accepted``, ``reasons``."""
     return validate_update_rows(updates.dropDuplicates(["update_id"]))

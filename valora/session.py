@@ -14,13 +14,14 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from the session's settings."""
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared folder for written tables, from the session's settings.
+
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder) when set,
+    else the session's warehouse folder, where Spark writes managed tables.
+    """
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by the driver and executors")
+        d = spark.conf.get("spark.sql.warehouse.dir")
     if d.startswith("file:"):
         d = d[len("file:"):]
     return d
@@ -39,9 +40,10 @@ def output_dir(spark: SparkSession, data_folder: str, *parts: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Apply ``spark.checkpoint.dir`` to the context so ``DataFrame.checkpoint()`` uses it."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    """Apply a configured ``spark.checkpoint.dir`` to the context (long tree fits checkpoint there)."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured and spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(configured)
 
 
 def local_session(app: str = "valora", cores: int = 8, checkpoint_dir: str | None = None,
