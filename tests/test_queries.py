@@ -54,7 +54,7 @@ CASES = [
 
 def _norm(v):
     if isinstance(v, float):
-        return "NaN" if math.isnan(v) else round(v, 6) + 0.0
+        return "NaN" if math.isnan(v) else float(f"{v:.9g}") + 0.0
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "hour"):

@@ -17,14 +17,17 @@ input folder under the shared output folder, so a model trained by
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from valora.operators import boosting, tuning
-from valora.operators.metrics import regression_metrics
+from valora.operators.joins import maybe_broadcast
+from valora.operators.metrics import ape, regression_metrics
 from valora.operators.prepare import prepare_rows
 from valora.operators.registry import apply_updates
 from valora.operators.splits import fold_of
 from valora.plans import model as M
+from valora.plans import sqlparts as _q
 from valora.plans.preparation import scoring_rows, training_rows
 from valora.session import ensure_checkpoint_dir, output_dir
 from valora.sources import models as store_io
@@ -158,11 +161,10 @@ def holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def _group_mean_predictions(fit_rows: DataFrame, check_rows: DataFrame) -> DataFrame:
     """Stand-in prediction: mean label of fit rows of the same dosage form (NULL a form of its own)."""
-    means = fit_rows.groupBy("dosage_form").agg(F.avg("label").alias("_form_mean"))
-    overall = fit_rows.agg(F.avg("label").alias("_all_mean"))
-    j = check_rows.join(F.broadcast(means), check_rows["dosage_form"].eqNullSafe(means["dosage_form"]), "left")
-    j = j.drop(means["dosage_form"]).crossJoin(F.broadcast(overall))
-    return j.withColumn("prediction", F.coalesce("_form_mean", "_all_mean"))
+    means = fit_rows.groupBy(F.col("dosage_form").alias("_form")).agg(F.avg("label").alias("_form_mean"))
+    overall = fit_rows.agg(F.avg("label")).collect()[0][0]
+    j = check_rows.join(maybe_broadcast(means), F.col("dosage_form").eqNullSafe(F.col("_form")), "left")
+    return j.withColumn("prediction", F.coalesce(F.col("_form_mean"), F.lit(overall).cast("double")))
 
 
 def baseline_holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,20 +174,32 @@ def baseline_holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fold_mape_baseline(spark: SparkSession, folder: str, nfold: int = 5) -> DataFrame:
+    """MAPE of the per-dosage-form mean predictor on every fold, in one pass.
+
+    The fit rows of fold k are the train rows of the other folds, so their
+    per-form sum and count are the form's totals minus fold k's share. One
+    aggregate by (form, fold) gives every fold's stand-in prediction; the
+    table of that aggregate is bounded by forms x folds.
+    """
     rows = M.labelled(training_rows(spark, folder)).where("split = 'train'")
-    rows = rows.select(M.KEY, "dosage_form", "label", fold_of(M.KEY, 0, nfold).alias("fold"))
-    parts = []
-    for k in range(nfold):
-        pred = _group_mean_predictions(rows.where(F.col("fold") != k), rows.where(F.col("fold") == k))
-        parts.append(regression_metrics(pred).select(
-            F.lit(0).alias("repeat"), F.lit(k).alias("fold"), F.col("n").alias("n_check"), "mape"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    collected = out.collect()
-    best = sorted(collected, key=lambda r: (r["mape"], r["fold"]))[0]["fold"]
-    return out.withColumn("chosen", F.col("fold") == F.lit(best)).select(
-        F.col("repeat").cast("int"), F.col("fold").cast("int"), "n_check", "mape", "chosen")
+    rows = rows.select("dosage_form", "label", fold_of(M.KEY, 0, nfold).alias("fold"))
+    cell = rows.groupBy("dosage_form", "fold").agg(F.sum("label").alias("s"), F.count(F.lit(1)).alias("c"))
+    per_fold = cell.groupBy("fold").agg(F.sum("s").alias("fs"), F.sum("c").alias("fc"))
+    per_form = cell.groupBy("dosage_form").agg(F.sum("s").alias("ts"), F.sum("c").alias("tc"))
+    all_s, all_c = cell.agg(F.sum("s"), F.sum("c")).collect()[0]
+    per_form = per_form.withColumnRenamed("dosage_form", "_pf_form")
+    stats = (cell.join(per_form, F.col("dosage_form").eqNullSafe(F.col("_pf_form"))).drop("_pf_form")
+             .join(per_fold, "fold"))
+    pred = (F.when(F.col("tc") - F.col("c") > 0, (F.col("ts") - F.col("s")) / (F.col("tc") - F.col("c")))
+            .otherwise((F.lit(all_s) - F.col("fs")) / (F.lit(all_c) - F.col("fc"))))
+    stats = stats.select(F.col("dosage_form").alias("_form"), F.col("fold").alias("_fold"), pred.alias("prediction"))
+    j = rows.join(maybe_broadcast(stats), (F.col("fold") == F.col("_fold"))
+                  & F.col("dosage_form").eqNullSafe(F.col("_form")))
+    out = j.groupBy("fold").agg(F.count(F.lit(1)).alias("n_check"),
+                                F.avg(ape(F.col("label"), F.col("prediction"))).alias("mape"))
+    w = Window.orderBy("mape", "fold")
+    return out.select(F.lit(0).alias("repeat"), F.col("fold").cast("int"), "n_check", "mape",
+                      (F.row_number().over(w) == 1).alias("chosen"))
 
 
 def score_drugs(spark: SparkSession, folder: str, version: str = "latest") -> DataFrame:
@@ -240,3 +254,33 @@ def model_save_load_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     out_path = output_dir(spark, folder, "roundtrip_scores")
     before.join(spark.read.parquet(after_path), "_row").drop("_row").write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
+
+
+# Reference queries (DuckDB) of the stand-in predictor jobs.
+_LABELLED_SQL = f"""
+SELECT drug_id, dosage_form, ln(price) AS y,
+       {_q.split_h('test')} / 4294967296.0 < 0.2 AS is_test,
+       CAST({_q.split_h('fold', seed='42')} % 5 AS INTEGER) AS fold
+FROM ({_q.training_rows_sql()}) WHERE price > 0"""
+BASELINE_HOLDOUT_SQL = f"""
+WITH r AS ({_LABELLED_SQL}),
+m AS (SELECT dosage_form, avg(y) AS fm FROM r WHERE NOT is_test GROUP BY 1),
+a AS (SELECT avg(y) AS am FROM r WHERE NOT is_test),
+p AS (SELECT r.y, coalesce(m.fm, a.am) AS p FROM r LEFT JOIN m ON r.dosage_form IS NOT DISTINCT FROM m.dosage_form
+      CROSS JOIN a WHERE r.is_test)
+SELECT count(*) AS n, avg(abs(y - p) / greatest(abs(y), 2.220446049250313e-16)) AS mape,
+       CASE WHEN count(*) FILTER (WHERE y = 0) > 0 THEN NULL ELSE 100 * avg(abs((y - p) / y)) END AS mape_percent,
+       avg((y - p) * (y - p)) AS mse,
+       CASE WHEN var_pop(y) > 0 THEN 1 - avg((y - p) * (y - p)) / var_pop(y)
+            WHEN avg((y - p) * (y - p)) = 0 THEN 1.0 ELSE 0.0 END AS r2
+FROM p"""
+FOLD_BASELINE_SQL = f"""
+WITH r AS (SELECT * FROM ({_LABELLED_SQL}) WHERE NOT is_test),
+k AS (SELECT DISTINCT fold AS k FROM r),
+m AS (SELECT k.k, r.dosage_form, avg(r.y) AS fm FROM k JOIN r ON r.fold <> k.k GROUP BY 1, 2),
+a AS (SELECT k.k, avg(r.y) AS am FROM k JOIN r ON r.fold <> k.k GROUP BY 1),
+f AS (SELECT r.fold, count(*) AS n_check,
+             avg(abs(r.y - coalesce(m.fm, a.am)) / greatest(abs(r.y), 2.220446049250313e-16)) AS mape
+      FROM r LEFT JOIN m ON m.k = r.fold AND r.dosage_form IS NOT DISTINCT FROM m.dosage_form
+      JOIN a ON a.k = r.fold GROUP BY 1)
+SELECT 0 AS repeat, fold, n_check, mape, row_number() OVER (ORDER BY mape, fold) = 1 AS chosen FROM f"""
