@@ -1,9 +1,9 @@
 """Registered model jobs: fits, search, folds, holdout evaluation and the versioned model.
 
 Tree ensembles on MLlib cost one Spark job per tree level, and the text
-components make the feature vector about 1,200 wide, so the reference's
-workload (30 trials of 100 to 500 trees, then 5 folds of up to 500 rounds)
-takes many hours on one machine. The jobs here therefore run with
+components make the feature vector about 1,200 wide, so the full search
+(30 trials of 100 to 500 trees, then 5 folds of up to 500 rounds) takes many
+hours on one machine. The jobs here therefore run with
 ``QUERY_BUDGET``: every tree count and the patience scaled by
 ``QUERY_TREE_SCALE``, fewer trials and shallower trees. The library defaults
 (``tuning.Budget()``, ``boosting.TreeParams()``) keep the full sizes for a
