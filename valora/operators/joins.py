@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from valora.spec import PACKAGING_FEATURES
 
-# Rows of a lookup side that may be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Rows of a lookup side that may be broadcast to every executor: about 50 MB for
+# the 28-column packaging lookup.
+BROADCAST_ROW_LIMIT = 200_000
 
 
 def maybe_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
