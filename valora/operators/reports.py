@@ -96,7 +96,7 @@ def late_updates(updates: DataFrame, late_hours: float = 24.0) -> DataFrame:
     """
     u = count_copies(updates.select("update_id", "drug_id", "updated_at", "arrived_at")).drop("copies")
     u = u.withColumn("arrival_day", F.to_date("arrived_at"))
-    lag_s = F.timestamp_diff("MICROSECOND", F.col("updated_at"), F.col("arrived_at")) / F.lit(1e6)
+    lag_us = F.timestamp_diff("MICROSECOND", F.col("updated_at"), F.col("arrived_at"))
     per_instant = u.groupBy("drug_id", "arrival_day", "arrived_at").agg(F.max("updated_at").alias("_inst_max"))
     w_in_day = (Window.partitionBy("drug_id", "arrival_day").orderBy("arrived_at")
                 .rowsBetween(Window.unboundedPreceding, -1))
@@ -109,8 +109,8 @@ def late_updates(updates: DataFrame, late_hours: float = 24.0) -> DataFrame:
     j = u.join(prior, ["drug_id", "arrived_at"], "left")
     return j.groupBy("arrival_day").agg(
         F.count(F.lit(1)).alias("n_updates"),
-        F.count_if(lag_s > late_hours * 3600.0).alias("n_late"),
-        (F.max(lag_s) / F.lit(3600.0)).alias("max_lag_hours"),
+        F.count_if(lag_us > F.lit(late_hours * 3.6e9)).alias("n_late"),
+        (F.max(lag_us) / F.lit(3.6e9)).alias("max_lag_hours"),
         F.count_if(F.col("updated_at") < F.col("_prior_max")).alias("n_out_of_order"),
     )
 
