@@ -12,7 +12,7 @@ from pyspark.sql import Window
 
 from valora.functions.text import normalize_ws
 from valora.operators.dedupe import count_copies, dedupe_packaging, distinct_ingredients
-from valora.spec import CATEGORY_COLUMNS, PACKAGING_FEATURES
+from valora.spec import CATEGORY_COLUMNS
 
 
 def category_value_counts(facts: DataFrame, columns: list[str] = CATEGORY_COLUMNS) -> DataFrame:
@@ -167,5 +167,5 @@ def feature_null_profile(rows: DataFrame, numeric: list[str], other: list[str])
 __all__ = [
     "category_value_counts", "unseen_categories", "packaging_match", "ingredient_fanout",
     "packaging_conflicts", "late_updates", "repeated_facts", "unscored_drugs",
-    "price_changes", "feature_null_profile", "PACKAGING_FEATURES",
+    "price_changes", "feature_null_profile",
 ]
