@@ -183,6 +183,10 @@ def fold_mape_baseline(spark: SparkSession, folder: str, nfold: int = 5) -> Data
     """
     rows = M.labelled(training_rows(spark, folder)).where("split = 'train'")
     rows = rows.select("dosage_form", "label", fold_of(M.KEY, 0, nfold).alias("fold"))
+    # Written once: the joins behind the rows then run once for the several aggregates below.
+    path = output_dir(spark, folder, "fold_baseline_rows")
+    rows.write.mode("overwrite").parquet(path)
+    rows = spark.read.parquet(path)
     cell = rows.groupBy("dosage_form", "fold").agg(F.sum("label").alias("s"), F.count(F.lit(1)).alias("c"))
     per_fold = cell.groupBy("fold").agg(F.sum("s").alias("fs"), F.sum("c").alias("fc"))
     per_form = cell.groupBy("dosage_form").agg(F.sum("s").alias("ts"), F.sum("c").alias("tc"))
