@@ -44,7 +44,7 @@ def test_registry_stream_restart_equals_batch(spark, small, split_feed):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     root, ckpt = os.path.join(work, "state"), os.path.join(work, "ckpt")
     _stop_after(merge_stream(spark, _stream(spark, feed, src), facts, root, ckpt), batches=2)
-    assert versioned.latest_version(root) < 6
+    assert versioned.latest_version(spark, root) < 6
     run_to_end(merge_stream(spark, _stream(spark, feed, src), facts, root, ckpt))
     got, want = registry_table(spark, root), apply_updates(facts, feed)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

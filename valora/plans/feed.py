@@ -48,7 +48,7 @@ def upsert_registry(spark: SparkSession, facts: DataFrame, feed: DataFrame, root
     latest version, so running again with the same feed changes nothing.
     """
     state = versioned.read_latest(spark, root)
-    version = versioned.latest_version(root)
+    version = versioned.latest_version(spark, root)
     if state is None:
         version = 0
         versioned.write_version(reg.initial_state(facts), root, version)

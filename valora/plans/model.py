@@ -19,11 +19,11 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,9 +93,9 @@ def build_design(spark: SparkSession, prepared: DataFrame, work: str, cfg: Train
     With ``reuse``, a design already written under ``work`` (by an earlier
     job over the same input) is read instead of recomputed.
     """
-    feat_path, table_path = os.path.join(work, "featurizer"), os.path.join(work, "design")
-    info_path = os.path.join(work, "design_info.json")
-    if not (reuse and os.path.exists(info_path)):
+    feat_path, table_path = f"{work}/featurizer", f"{work}/design"
+    info_path = f"{work}/design_info"
+    if not (reuse and _read_info(spark, info_path) is not None):
         rows = labelled(prepared, cfg.seed, cfg.test_share, cfg.valid_share)
         rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -105,15 +105,21 @@ def build_design(spark: SparkSession, prepared: DataFrame, work: str, cfg: Train
             design.write.mode("overwrite").parquet(table_path)
         finally:
             rows.unpersist()
-        os.makedirs(work, exist_ok=True)
-        with open(info_path, "w", encoding="utf-8") as fh:
-            json.dump(info, fh)
-    with open(info_path, encoding="utf-8") as fh:
-        info = json.load(fh)
+        spark.createDataFrame([(json.dumps(info),)], "info string").coalesce(1).write.mode(
+            "overwrite").parquet(info_path)
+    info = _read_info(spark, info_path)
     table = spark.read.parquet(table_path).repartition(_partitions(spark)).persist(StorageLevel.MEMORY_AND_DISK)
     return Design(PipelineModel.load(feat_path), info, table)
 
 
+def _read_info(spark: SparkSession, path: str) -> dict | None:
+    try:
+        rows = spark.read.parquet(path).collect()
+    except AnalysisException:
+        return None
+    return json.loads(rows[0]["info"]) if rows else None
+
+
 def final_params(best: dict, cfg: TrainConfig) -> boosting.TreeParams:
     p = tuning.tree_params(best, cfg.seed)
     return p.with_(row_fraction=cfg.row_fraction)
@@ -165,8 +171,7 @@ def predict(pipeline: PipelineModel, meta: dict, rows: DataFrame, output: str =
 def train_model(spark: SparkSession, prepared: DataFrame, store: str, work: str,
                 cfg: TrainConfig = TrainConfig()) -> DataFrame:
     """Train, evaluate and save version ``cfg.version``; returns the one-row metrics table."""
-    os.makedirs(work, exist_ok=True)
-    rejected(prepared).write.mode("overwrite").parquet(os.path.join(work, "quarantine_price"))
+    rejected(prepared).write.mode("overwrite").parquet(f"{work}/quarantine_price")
     design = build_design(spark, prepared, work, cfg)
     try:
         fit_rows = design.part("fit").select("label", "features")
@@ -187,7 +192,7 @@ def train_model(spark: SparkSession, prepared: DataFrame, store: str, work: str,
             "metrics": {"n_train": n_train, "n_test": int(metrics["n"]), "mape": metrics["mape"],
                         "mse": metrics["mse"], "r2": metrics["r2"]},
         }
-        store_io.save_bundle(store, cfg.version, scoring_pipeline(design.featurizer, booster), meta)
+        store_io.save_bundle(spark, store, cfg.version, scoring_pipeline(design.featurizer, booster), meta)
         tuning.trials_frame(spark, trials).write.mode("overwrite").parquet(
             store_io.table_path(store, cfg.version, "trials"))
         folds_frame(spark, fold_rows).write.mode("overwrite").parquet(

@@ -67,7 +67,7 @@ def design(spark: SparkSession, folder: str) -> M.Design:
 def ensure_model(spark: SparkSession, folder: str, version: str = "latest") -> str:
     """The store holding model ``version`` for ``folder``, training it first if absent."""
     store = model_store(spark, folder)
-    if not store_io.exists(store, version):
+    if not store_io.exists(spark, store, version):
         cfg = M.TrainConfig(version=version, budget=QUERY_BUDGET)
         M.train_model(spark, training_rows(spark, folder), store, _work(spark, folder), cfg)
     return store

@@ -1,51 +1,47 @@
 """Versioned Parquet tables: each write is a new numbered version directory.
 
 A table being rewritten cannot be overwritten while it is read, so every
-rewrite goes to ``<root>/v<number>`` and readers take the highest committed
-version (one with Spark's ``_SUCCESS`` marker). Writing a version again
-replaces it with the same content, which makes replays of a micro-batch
-idempotent.
+rewrite goes to ``<root>/v<number>`` and is then recorded in the commit log
+``<root>/_commits`` (a Parquet table appended by Spark). Readers take the
+highest committed version. Writing a version again replaces it with the same
+content, which makes replays of a micro-batch idempotent. All I/O goes through
+Spark, so the root may be on any file system Spark can write.
 """
 
 from __future__ import annotations
 
-import os
-import re
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-_VERSION_DIR = re.compile(r"^v(\d{8})$")
 
+def version_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/v{version:08d}"
 
-def _list_versions(root: str) -> list[int]:
-    if not os.path.isdir(root):
-        return []
-    out = []
-    for name in os.listdir(root):
-        m = _VERSION_DIR.match(name)
-        if m and os.path.exists(os.path.join(root, name, "_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
 
+def _commits(root: str) -> str:
+    return f"{root.rstrip('/')}/_commits"
 
-def version_path(root: str, version: int) -> str:
-    return os.path.join(root, f"v{version:08d}")
 
-
-def latest_version(root: str) -> int | None:
-    versions = _list_versions(root)
-    return versions[-1] if versions else None
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    try:
+        v = spark.read.parquet(_commits(root)).agg(F.max("version")).collect()[0][0]
+    except AnalysisException:
+        return None
+    return None if v is None else int(v)
 
 
 def write_version(df: DataFrame, root: str, version: int) -> str:
-    """Write ``df`` as version ``version`` of the table at ``root``."""
+    """Write ``df`` as version ``version`` of the table at ``root`` and commit it."""
     path = version_path(root, version)
     df.write.mode("overwrite").parquet(path)
+    spark = df.sparkSession
+    spark.createDataFrame([(int(version),)], "version int").write.mode("append").parquet(_commits(root))
     return path
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
-    v = latest_version(root)
+    v = latest_version(spark, root)
     if v is None:
         return None
     return spark.read.parquet(version_path(root, v))

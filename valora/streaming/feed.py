@@ -41,7 +41,7 @@ def merge_stream(spark: SparkSession, updates: DataFrame, facts: DataFrame, root
     Version 0 is seeded from ``facts``; micro-batch ``b`` writes version
     ``b + 1`` from version ``b``. Returns the running query.
     """
-    if versioned.latest_version(root) is None:
+    if versioned.latest_version(spark, root) is None:
         versioned.write_version(reg.initial_state(facts), root, 0)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
