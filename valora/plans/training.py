@@ -43,9 +43,11 @@ ROUNDTRIP_BUDGET = tuning.Budget(random_trials=2, guided_trials=1, nfold=2, repe
                                  patience=int(250 * QUERY_TREE_SCALE), space=QUERY_SPACE, parallelism=4)
 QUERY_CONFIG = M.TrainConfig(budget=QUERY_BUDGET)
 
-# The fixed parameter sets of the single-fit jobs.
-FIXED_PARAMS = boosting.TreeParams(n_estimators=int(100 * QUERY_TREE_SCALE), max_depth=6, learning_rate=0.15,
-                                   col_fraction=0.85, row_fraction=0.85, seed=120)
+# The fixed parameter sets of the single-fit jobs. The holdout fits use 100 trees, the low end of their
+# range, which one machine can afford; the curve fit uses the scaled round limit.
+HOLDOUT_PARAMS = boosting.TreeParams(n_estimators=100, max_depth=6, learning_rate=0.15,
+                                     col_fraction=0.85, row_fraction=0.85, seed=120)
+FIXED_PARAMS = HOLDOUT_PARAMS.with_(n_estimators=int(100 * QUERY_TREE_SCALE))
 SCORED_PARAMS = boosting.TreeParams(n_estimators=int(400 * QUERY_TREE_SCALE), max_depth=6, learning_rate=0.15,
                                     col_fraction=0.85, row_fraction=1.0, min_child_weight=0.6, seed=120)
 CURVE_ROUNDS = int(500 * QUERY_TREE_SCALE)
@@ -82,7 +84,7 @@ def train_price_model(spark: SparkSession, folder: str) -> DataFrame:
 def _holdout_fit(spark, folder, objective):
     d = design(spark, folder)
     train = d.split("train").select("label", "features")
-    booster = boosting.fit(train, FIXED_PARAMS, objective)
+    booster = boosting.fit(train, HOLDOUT_PARAMS, objective)
     test = booster.predict(d.split("test").select("label", "features"))
     m = regression_metrics(test)
     n_train = boosting.trainable(train, objective).count()
