@@ -19,8 +19,14 @@ WORDS, SLOTS, PICKED = 3, 32, 2
 
 #: A bigint holds a hash in its upper bits and a word's position in its lower ones.
 _POSITION_BITS = 30
-_POSITION = F.lit((1 << _POSITION_BITS) - 1)
-_HASH = F.lit(-(1 << _POSITION_BITS))
+
+
+def _position(item: Column) -> Column:
+    return item.bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+
+
+def _hash(item: Column) -> Column:
+    return item.bitwiseAND(F.lit(-(1 << _POSITION_BITS)))
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -37,13 +43,10 @@ def count_while(holds: Callable[[Column], Column], bits: int) -> Column:
 def _numbered(kmers: Column) -> Column:
     """Hashes of k-mers and their occurrence number, from sorted k-mers that carry their position."""
 
-    def same(a: Column, b: Column) -> Column:
-        return F.coalesce(a.bitwiseAND(_HASH) == b.bitwiseAND(_HASH), F.lit(False))
-
     def number(kmer: Column, i: Column) -> Column:
-        earlier = lambda n: F.when(n <= i, same(F.get(kmers, i - n), kmer)).otherwise(False)
+        earlier = lambda n: F.shiftrightunsigned(F.get(kmers, i - n).bitwiseXOR(kmer), _POSITION_BITS) == 0  # null: none
         occurrence = F.when(earlier(F.lit(1)), count_while(earlier, _POSITION_BITS)).otherwise(0)
-        return F.xxhash64(kmer.bitwiseAND(_HASH), occurrence).bitwiseAND(_HASH).bitwiseOR(kmer.bitwiseAND(_POSITION))
+        return _hash(F.xxhash64(_hash(kmer), occurrence)).bitwiseOR(_position(kmer))
 
     return F.transform(kmers, number)
 
@@ -54,7 +57,7 @@ def _slot(item: Column) -> Column:
 
 def _picked(items: Column) -> Column:
     """The smallest ``PICKED`` items of each slot, from sorted items."""
-    return F.filter(items, lambda v, i: (i < PICKED) | (_slot(F.get(items, i - PICKED)) != _slot(v)))
+    return F.filter(items, lambda v, i: F.coalesce(_slot(F.get(items, i - PICKED).bitwiseXOR(v)) != 0, F.lit(True)))
 
 
 def _tuples(picked: Column) -> Column:
@@ -62,7 +65,7 @@ def _tuples(picked: Column) -> Column:
 
     def entry(v: Column, i: Column) -> Column:
         others = [F.when(_slot(F.get(picked, i + n)) == _slot(v), F.get(picked, i + n)) for n in range(1, PICKED)]
-        by_place = lambda x: F.struct(x.bitwiseAND(_POSITION).alias("at"), x.bitwiseAND(_HASH).alias("hash"))
+        by_place = lambda x: F.struct(_position(x).alias("at"), _hash(x).alias("hash"))
         members = F.sort_array(F.transform(F.filter(F.array(v, *others), lambda x: x.isNotNull()), by_place))
         digits = F.lower(F.hex(F.xxhash64(F.transform(members, lambda m: m["hash"]))))
         first = (i == 0) | (_slot(F.get(picked, i - 1)) != _slot(v))
@@ -74,8 +77,8 @@ def _tuples(picked: Column) -> Column:
 def signature(text: Column) -> Column:
     """The fingerprint's entries. Words end at white space; null texts are empty, and an empty text is one empty word."""
     hashes = F.transform(F.split(F.coalesce(text, F.lit("")), r"\s+"), lambda w: F.xxhash64(w))
-    kmers = let(hashes, lambda h: F.transform(h, lambda x, i: F.xxhash64(x, *(F.get(h, i + n) for n in range(1, WORDS)))
-                                              .bitwiseAND(_HASH).bitwiseOR(i.cast("long"))))
+    kmers = let(hashes, lambda h: F.transform(h, lambda x, i: _hash(
+        F.xxhash64(x, *(F.get(h, i + n) for n in range(1, WORDS)))).bitwiseOR(i.cast("long"))))
     return let(F.sort_array(let(F.sort_array(kmers), _numbered)), lambda items: let(_picked(items), _tuples))
 
 
