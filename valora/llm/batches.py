@@ -87,6 +87,16 @@ def code_points(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.nda
     return np.frombuffer(joined.decode("utf-8", "replace").encode("utf-32-le"), np.uint32), ends
 
 
+def ngram_codes(chars: np.ndarray, orders: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each ascending order: the order, and a 64-bit code of the n-gram that begins at each character."""
+    codes, n = np.zeros(len(chars), np.uint64), 0
+    for order in orders:
+        while n < order:
+            codes = codes[:max(0, len(chars) - n)] * np.uint64(0x9E3779B97F4A7C15) + chars[n:]
+            n += 1
+        yield order, codes * np.uint64(0xC2B2AE3D27D4EB4F)
+
+
 def with_columns(docs: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], list[pa.Array]]], fields: str,
                  uses: tuple[str, ...] = ("text",), keep: Iterable[str] | None = None) -> DataFrame:
     """Add columns that are computed from slices of a table's rows.

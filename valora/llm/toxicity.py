@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .batches import code_points, slices, with_columns
+from .batches import code_points, ngram_codes, slices, with_columns
 from .labels import fold, labelled_sample
 from .storage import read_table, stored
 
@@ -26,18 +26,14 @@ SAMPLE_ROWS, FEATURES = 20_000, 4096
 #: Documents with this remainder (modulo 5) are held out.
 HELD_OUT, FOLDS = 0, 5
 
-_PRIME, _MIX, _FILTER_BITS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), 22
+_FILTER_BITS = 22
 
 
-def ngrams(texts: pa.Array, orders: tuple[int, ...] = ORDERS) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-    """For each order: a 64-bit code at every character of the joined texts, the texts' offsets, and the order."""
+def ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """For each order: a code of the n-gram at every character of the joined texts, the texts' offsets, and the order."""
     chars, offsets = code_points(texts)
-    codes, n = np.zeros(len(chars), np.uint64), 0
-    for order in orders:
-        while n < order:
-            codes = codes[:max(0, len(chars) - n)] * _PRIME + chars[n:]
-            n += 1
-        yield codes * _MIX, offsets, order
+    for order, codes in ngram_codes(chars, ORDERS):
+        yield codes, offsets, order
 
 
 @dataclass
