@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+#: Text that is worked on at a time, in bytes; arrays of a few times this size come with it.
+SLICE_BYTES = 8 << 20
+
 _UPPER, _LOWER = bytes(range(65, 91)), bytes(range(97, 123))
 _SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
 _SEPARATORS = bytes(b for b in range(128) if not (48 <= b <= 57 or 65 <= b <= 90 or 97 <= b <= 122))
@@ -22,7 +25,7 @@ WHITESPACE_WORDS = bytes.maketrans(_UPPER + _SPACES, _LOWER + b" " * len(_SPACES
 ALPHANUMERIC_WORDS = bytes.maketrans(_UPPER + _SEPARATORS, _LOWER + b" " * len(_SEPARATORS))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a slice holds about ``limit`` bytes of text at most, or a single row."""
     for batch in batches:
         if not batch.num_rows:
@@ -98,12 +101,13 @@ def ngram_codes(chars: np.ndarray, orders: Iterable[int]) -> Iterator[tuple[int,
 
 
 def with_columns(docs: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], list[pa.Array]]], fields: str,
-                 uses: tuple[str, ...] = ("text",), keep: Iterable[str] | None = None) -> DataFrame:
+                 uses: tuple[str, ...] = ("text",), keep: Iterable[str] | None = None,
+                 limit: int = SLICE_BYTES) -> DataFrame:
     """Add columns that are computed from slices of a table's rows.
 
     ``start`` runs once in each task and returns the function from a slice, with the columns ``uses`` (a text first),
     to the new columns that the DDL string ``fields`` declares. ``keep`` names the columns to carry along (default:
-    all). A new column replaces an old one of the same name.
+    all). A new column replaces an old one of the same name. A slice holds about ``limit`` bytes of text.
     """
     added = StructType.fromDDL(fields)
     taken = {name.lower() for name in added.names}
@@ -112,7 +116,7 @@ def with_columns(docs: DataFrame, start: Callable[[], Callable[[pa.RecordBatch],
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = None
-        for part in slices(batches, uses[0]):
+        for part in slices(batches, uses[0], limit):
             work = work or start()
             yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in kept), *work(part)],
                                              names=[*(f.name for f in kept), *added.names])

@@ -25,8 +25,10 @@ from .storage import read_table
 
 #: The model in the folder of public tokenizers that TOKENIZER_DIR names.
 MODEL = "piece_bpe_32k.model"
-#: Solved words that a worker process remembers.
-REMEMBERED = 1 << 19
+#: Solved words, and pairs of pieces, that a worker process remembers between slices of text.
+REMEMBERED, REMEMBERED_PAIRS = 1 << 18, 1 << 19
+
+_SLICE_BYTES = 3 << 20
 #: What a character without a piece costs in a unigram model.
 UNKNOWN_COST = 1e6
 
@@ -54,6 +56,7 @@ class Transducer:
         written[self.unknown] = " ⁇ ".encode()
         self.written = pa.array([written.get(i, b"") for i in range(len(proto.pieces))], pa.large_binary())
         self.solved: dict[str, bytes] = {}
+        self.beside: dict[tuple[int, int], bool] = {}
         if self.pairs:
             self._compile_merges()
 
@@ -62,7 +65,6 @@ class Transducer:
         self.text = {i: piece for piece, i in self.ids.items()}
         self.rank = {i: -1 for i in self.text}
         self.halves: dict[int, tuple[int, int]] = {}
-        self.beside: dict[tuple[int, int], bool] = {}
         merged = sorted((i for i in self.text if len(self.text[i]) > 1), key=self.costs.get)
         self.rank |= {i: r for r, i in enumerate(merged)}
         for i in merged:
@@ -167,8 +169,9 @@ class Transducer:
         starts = np.flatnonzero(begins[ends[0]:-1]) + ends[0]
         bounds = np.append(starts, ends[-1])
         words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(bounds.tobytes()), data]).dictionary_encode()
-        if len(self.solved) > REMEMBERED:
-            self.solved.clear()
+        for known, most in ((self.solved, REMEMBERED), (self.beside, REMEMBERED_PAIRS)):
+            if len(known) > most:
+                known.clear()
         distinct = words.dictionary.to_pylist()
         self.solve([word for word in distinct if word not in self.solved])
         paths = [self.solved[word] for word in distinct]
@@ -219,7 +222,7 @@ def encode_texts(docs: DataFrame, model: bytes, keep: list[str] | None = None) -
             return [ids, ids.value_lengths(), exact]
         return work
 
-    return with_columns(docs, start, "ids array<int>, n_ids int, exact boolean", keep=keep)
+    return with_columns(docs, start, "ids array<int>, n_ids int, exact boolean", keep=keep, limit=_SLICE_BYTES)
 
 
 def model_file(path: str | None = None) -> bytes:
