@@ -55,11 +55,12 @@ def fold_events(events: DataFrame) -> DataFrame:
         .withColumn("message", F.col("message").cast("long"))
         .withColumn("_cut", redone.over(conversation.rangeBetween(Window.unboundedPreceding, -1)))
         .withColumn("_reset", reset.over(message))
+        .withColumn("role", F.max_by("role", F.when(F.col("role").isNotNull(), F.struct("seq", "role"))).over(message))
         .where(F.col("seq") >= F.greatest(F.coalesce("_cut", lowest), F.coalesce("_reset", lowest)))
     )
     pieces = F.sort_array(F.collect_list(F.struct("seq", F.coalesce("text", F.lit("")).alias("text"))))
     return live.groupBy("conv_id", "message").agg(
-        F.max_by("role", F.when(F.col("role").isNotNull(), F.struct("seq", "role"))).alias("role"),
+        F.first("role").alias("role"),
         F.array_join(F.transform(pieces, lambda p: p["text"]), "").alias("text"))
 
 

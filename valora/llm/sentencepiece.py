@@ -62,13 +62,13 @@ class Transducer:
 
     def _compile_merges(self) -> None:
         """The rank of each piece's merge and the two pieces it joins; single characters come first and join nothing."""
-        self.text = {i: piece for piece, i in self.ids.items()}
-        self.rank = {i: -1 for i in self.text}
+        self.spelled = {i: piece for piece, i in self.ids.items()}
+        self.rank = {i: -1 for i in self.spelled}
         self.halves: dict[int, tuple[int, int]] = {}
-        merged = sorted((i for i in self.text if len(self.text[i]) > 1), key=self.costs.get)
+        merged = sorted((i for i in self.spelled if len(self.spelled[i]) > 1), key=self.costs.get)
         self.rank |= {i: r for r, i in enumerate(merged)}
         for i in merged:
-            piece = self.text[i]
+            piece = self.spelled[i]
             splits = ((self.ids.get(piece[:k], -1), self.ids.get(piece[k:], -1)) for k in range(1, len(piece)))
             self.halves[i] = next((s for s in splits if -1 not in s and max(map(self.rank.get, s)) < self.rank[i]
                                    and self._stay_apart(*s, self.rank[i])), _NONE)
@@ -79,7 +79,7 @@ class Transducer:
         Undoes their merges, the latest first, and looks for a piece across the border that would have come sooner.
         """
         while True:
-            across = self.ids.get(self.text[left] + self.text[right])
+            across = self.ids.get(self.spelled[left] + self.spelled[right])
             if across is not None and self.rank[across] < before:
                 return False
             if self.rank[left] < 0 and self.rank[right] < 0:
