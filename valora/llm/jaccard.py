@@ -34,6 +34,8 @@ REPORTED = 1 << 14
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Set sizes of one bin differ by up to this factor.
 _BIN = 1.05
+#: Slots of the bitmap that marks the documents to verify.
+_SLOTS = 1 << 25
 
 
 def shingle_sets(texts: pa.Array, words: int = WORDS) -> Iterator[np.ndarray]:
@@ -128,12 +130,23 @@ def _may_link(a: str, b: str, percent: int) -> Column:
 
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes that are similar. ``nodes`` maps each node to one of its documents."""
-    pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    first = lambda end: nodes.select(F.col("node").alias(end), F.col("doc_id").alias(f"{end}_doc"))
+    pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+                   .join(first("a"), "a").join(first("b"), "b"))
+    # A bitmap of fixed size keeps most documents without a candidate pair out; the joins below drop the rest.
+    slot = lambda doc: F.pmod(doc, F.lit(_SLOTS)).cast("int")
+    slots = pairs.select(F.explode(F.array(slot("a_doc"), slot("b_doc"))).alias("slot")).distinct().toArrow().column("slot").to_numpy()
+    bitmap = np.zeros(_SLOTS, bool)
+    bitmap[slots] = True
+    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(bitmap, bitorder="little"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = shared.value
         for part in slices(batches):
+            slot = part.column("doc_id").to_numpy() % _SLOTS
+            part = part.filter(pa.array((bits[slot >> 3] >> (slot & 7) & 1).astype(bool)))
             grams = pa.array([s.tobytes() for s in shingle_sets(part.column("text"))], pa.binary())
-            yield pa.RecordBatch.from_arrays([part.column("node"), grams], ["node", "grams"])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), grams], ["doc_id", "grams"])
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
@@ -150,11 +163,9 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int)
                 keep.append(int((both[1:] == both[:-1]).sum()) >= need)
             yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
-    found = stored(docs.select("doc_id", "text").join(wanted.select("node", "doc_id"), "doc_id").select("node", "text")
-                   .mapInArrow(sets, "node long, grams binary"))
-    side = lambda node, grams: found.select(F.col("node").alias(node), F.col("grams").alias(grams))
-    return stored(pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").select("a", "b", "x", "y")
+    found = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(sets, "doc_id long, grams binary"))
+    side = lambda doc, grams: found.select(F.col("doc_id").alias(doc), F.col("grams").alias(grams))
+    return stored(pairs.join(side("a_doc", "x"), "a_doc").join(side("b_doc", "y"), "b_doc").select("a", "b", "x", "y")
                   .mapInArrow(similar, "a long, b long"))
 
 
