@@ -1,10 +1,7 @@
 """Joins of facts to packaging features and to active ingredients.
 
-The packaging lookup joins on the normalized description; both lookups are
-small dimension tables next to the facts. Their size is checked before a
-broadcast hint is given; above the limit the join is left to Spark's
-sort-merge plan, and adaptive execution can still turn it into a broadcast
-once real sizes are known.
+The packaging lookup joins on the normalized description. Adaptive execution
+chooses between a broadcast and a shuffle from the sizes that it measures.
 """
 
 from __future__ import annotations
@@ -14,23 +11,8 @@ from pyspark.sql import functions as F
 
 from valora.spec import PACKAGING_FEATURES
 
-# Rows of a lookup side that may be broadcast to every executor: about 50 MB for
-# the 28-column packaging lookup.
-BROADCAST_ROW_LIMIT = 200_000
 
-
-def maybe_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when its row count is proven to be under ``row_limit``.
-
-    The count runs one cheap aggregate job over the (already projected and
-    deduplicated) lookup; a lookup above the limit is returned unchanged.
-    """
-    n = df.limit(row_limit + 1).count()
-    return F.broadcast(df) if n <= row_limit else df
-
-
-def join_packaging(facts: DataFrame, packaging: DataFrame, how: str = "inner",
-                   broadcast_check: bool = True) -> DataFrame:
+def join_packaging(facts: DataFrame, packaging: DataFrame, how: str = "inner") -> DataFrame:
     """Attach the packaging features by ``lower_description``.
 
     ``facts`` must already carry ``lower_description``; ``packaging`` is the
@@ -41,21 +23,14 @@ def join_packaging(facts: DataFrame, packaging: DataFrame, how: str = "inner",
     if how not in ("inner", "left"):
         raise ValueError(f"packaging join must be 'inner' or 'left', not {how!r}")
     lookup = packaging.select("lower_description", *PACKAGING_FEATURES)
-    if broadcast_check:
-        lookup = maybe_broadcast(lookup)
     return facts.join(lookup, on="lower_description", how=how)
 
 
-def join_ingredients(facts: DataFrame, ingredients: DataFrame, how: str = "inner",
-                     broadcast_check: bool = False) -> DataFrame:
+def join_ingredients(facts: DataFrame, ingredients: DataFrame, how: str = "inner") -> DataFrame:
     """Pair each fact with its distinct ingredient rows on ``drug_id``, NULL matching NULL.
 
-    Facts without an ingredient vanish under ``how='inner'``. The ingredient
-    table grows with the facts, so it is shuffled rather than broadcast unless
-    asked for.
+    Facts without an ingredient vanish under ``how='inner'``.
     """
     ing = ingredients.select(F.col("drug_id").alias("_ing_drug_id"), "active_ingredient")
-    if broadcast_check:
-        ing = maybe_broadcast(ing)
     joined = facts.join(ing, facts["drug_id"].eqNullSafe(ing["_ing_drug_id"]), how)
     return joined.drop("_ing_drug_id")

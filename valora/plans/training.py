@@ -1,13 +1,8 @@
 """Registered model jobs: fits, search, folds, holdout evaluation and the versioned model.
 
 Tree ensembles on MLlib cost one Spark job per tree level, and the text
-components make the feature vector about 1,200 wide, so the full search
-(30 trials of 100 to 500 trees, then 5 folds of up to 500 rounds) takes many
-hours on one machine. The jobs here therefore run with
-``QUERY_BUDGET``: every tree count and the patience scaled by
-``QUERY_TREE_SCALE``, fewer trials and shallower trees. The library defaults
-(``tuning.Budget()``, ``boosting.TreeParams()``) keep the full sizes for a
-cluster run.
+components make the feature vector about 1,200 wide: the full search (30 trials
+of 100 to 500 trees, then 5 folds of up to 500 rounds) is meant for a cluster.
 
 All jobs over ``drugs_train`` share one design table and one saved model per
 input folder under the shared output folder, so a model trained by
@@ -21,7 +16,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from valora.operators import boosting, tuning
-from valora.operators.joins import maybe_broadcast
 from valora.operators.metrics import ape, regression_metrics
 from valora.operators.prepare import prepare_rows
 from valora.operators.registry import apply_updates
@@ -34,23 +28,17 @@ from valora.sources import models as store_io
 from valora.sources.csv import write_csv
 from valora.sources.tables import read_table
 
-QUERY_TREE_SCALE = 0.1
-QUERY_SPACE = dict(tuning.SEARCH_SPACE, max_depth=(5.0, 8.0), n_estimators=(10.0, 50.0))
-QUERY_BUDGET = tuning.Budget(random_trials=4, guided_trials=2, nfold=5, repeats=1,
-                             patience=int(250 * QUERY_TREE_SCALE), space=QUERY_SPACE,
-                             parallelism=4, guided_batch=2)
-ROUNDTRIP_BUDGET = tuning.Budget(random_trials=2, guided_trials=1, nfold=2, repeats=1,
-                                 patience=int(250 * QUERY_TREE_SCALE), space=QUERY_SPACE, parallelism=4)
+QUERY_BUDGET = tuning.Budget()
+# A save-and-load check needs a model, not a good one: few trials and folds, over the whole search space.
+ROUNDTRIP_BUDGET = tuning.Budget(random_trials=2, guided_trials=1, nfold=2)
 QUERY_CONFIG = M.TrainConfig(budget=QUERY_BUDGET)
 
-# The fixed parameter sets of the single-fit jobs. The holdout fits use 100 trees, the low end of their
-# range, which one machine can afford; the curve fit uses the scaled round limit.
+# The fixed parameter sets of the single-fit jobs.
 HOLDOUT_PARAMS = boosting.TreeParams(n_estimators=100, max_depth=6, learning_rate=0.15,
                                      col_fraction=0.85, row_fraction=0.85, seed=120)
-FIXED_PARAMS = HOLDOUT_PARAMS.with_(n_estimators=int(100 * QUERY_TREE_SCALE))
-SCORED_PARAMS = boosting.TreeParams(n_estimators=int(400 * QUERY_TREE_SCALE), max_depth=6, learning_rate=0.15,
+SCORED_PARAMS = boosting.TreeParams(n_estimators=400, max_depth=6, learning_rate=0.15,
                                     col_fraction=0.85, row_fraction=1.0, min_child_weight=0.6, seed=120)
-CURVE_ROUNDS = int(500 * QUERY_TREE_SCALE)
+CURVE_ROUNDS = 500
 
 
 def _work(spark: SparkSession, folder: str, name: str = "design") -> str:
@@ -109,7 +97,7 @@ def early_stopping_curve(spark: SparkSession, folder: str, patience: int | None
     folded = d.split("train").withColumn("_fold", fold_of(M.KEY, 0, QUERY_BUDGET.nfold))
     fit_rows = folded.where("_fold != 0").select("label", "features")
     check_rows = folded.where("_fold = 0").select("label", "features")
-    booster = boosting.fit(fit_rows, FIXED_PARAMS.with_(n_estimators=CURVE_ROUNDS), boosting.SQUARED)
+    booster = boosting.fit(fit_rows, HOLDOUT_PARAMS.with_(n_estimators=CURVE_ROUNDS), boosting.SQUARED)
     curve = boosting.mape_curve(booster, check_rows)
     best, last = boosting.best_round(curve, p)
     rows = [(i + 1, float(curve[i]), i + 1 == best) for i in range(last)]
@@ -165,7 +153,7 @@ def _group_mean_predictions(fit_rows: DataFrame, check_rows: DataFrame) -> DataF
     """Stand-in prediction: mean label of fit rows of the same dosage form (NULL a form of its own)."""
     means = fit_rows.groupBy(F.col("dosage_form").alias("_form")).agg(F.avg("label").alias("_form_mean"))
     overall = fit_rows.agg(F.avg("label")).collect()[0][0]
-    j = check_rows.join(maybe_broadcast(means), F.col("dosage_form").eqNullSafe(F.col("_form")), "left")
+    j = check_rows.join(means, F.col("dosage_form").eqNullSafe(F.col("_form")), "left")
     return j.withColumn("prediction", F.coalesce(F.col("_form_mean"), F.lit(overall).cast("double")))
 
 
@@ -199,7 +187,7 @@ def fold_mape_baseline(spark: SparkSession, folder: str, nfold: int = 5) -> Data
     pred = (F.when(F.col("tc") - F.col("c") > 0, (F.col("ts") - F.col("s")) / (F.col("tc") - F.col("c")))
             .otherwise((F.lit(all_s) - F.col("fs")) / (F.lit(all_c) - F.col("fc"))))
     stats = stats.select(F.col("dosage_form").alias("_form"), F.col("fold").alias("_fold"), pred.alias("prediction"))
-    j = rows.join(maybe_broadcast(stats), (F.col("fold") == F.col("_fold"))
+    j = rows.join(stats, (F.col("fold") == F.col("_fold"))
                   & F.col("dosage_form").eqNullSafe(F.col("_form")))
     out = j.groupBy("fold").agg(F.count(F.lit(1)).alias("n_check"),
                                 F.avg(ape(F.col("label"), F.col("prediction"))).alias("mape"))

@@ -29,7 +29,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 def dataset_tag(folder: str) -> str:
     """A stable, readable name for an input folder."""
-    absolute = os.path.abspath(folder)
+    absolute = folder if "://" in folder else os.path.abspath(folder)
     digest = hashlib.sha1(absolute.encode("utf-8")).hexdigest()[:10]
     return f"{os.path.basename(absolute.rstrip('/')) or 'root'}-{digest}"
 
