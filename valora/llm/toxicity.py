@@ -27,6 +27,8 @@ SAMPLE_ROWS, FEATURES = 20_000, 4096
 HELD_OUT, FOLDS = 0, 5
 
 _FILTER_BITS = 22
+#: Text worked on at a time, in bytes. Each character has several 8-byte codes, and sorting them needs as much again.
+_SLICE_BYTES = 2 << 20
 
 
 def ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
@@ -66,7 +68,7 @@ def _document_frequencies(sample: DataFrame) -> DataFrame:
     """Documents of each class that hold an n-gram: code, n0, n1."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, limit=_SLICE_BYTES):
             labels, seen = part.column("label").to_numpy(), ([np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)])
             for codes, offsets, order in ngrams(part.column("text")):
                 for label, start, end in zip(labels, offsets, offsets[1:] - order + 1):
@@ -115,7 +117,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, fe
     model = NGramModel(codes[order], np.array([r["ratio"] for r in best])[order])
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, limit=_SLICE_BYTES):
             text, feature = model.hits(part.column("text"))
             ends = np.searchsorted(text, np.arange(part.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays([part.column("label"), pa.ListArray.from_arrays(ends, feature.astype(np.int32))],
@@ -142,7 +144,7 @@ def score_toxicity(docs: DataFrame, model: NGramModel, keep: list[str] | None =
             return [pa.array(scores, pa.float64()), pa.array((scores >= 0.5).astype(np.int32))]
         return work
 
-    return with_columns(docs, start, "score double, predicted int", keep=keep)
+    return with_columns(docs, start, "score double, predicted int", keep=keep, limit=_SLICE_BYTES)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
