@@ -1,7 +1,8 @@
 """Join similar documents: sets of word n-grams whose Jaccard similarity reaches a threshold, without losing a link.
 
 Each set is ordered rarest first. Two similar sets then share one of their first few n-grams, so only these prefixes
-are joined. Sizes and positions bound what a pair can share; the pairs that pass are verified on their full sets, once.
+are joined. Sizes and positions bound what a pair can share, and so do bitmaps of one or two bits per n-gram; the pairs
+that pass are verified on their full sets, once.
 
 Copies of one text would make a number of pairs that grows with the square of their count. Equal sets are therefore
 one node from the start, and the others are joined in two rounds: first each node with the one that has the fewest
@@ -59,15 +60,32 @@ def shingle_sets(texts: pa.Array, words: int = WORDS) -> Iterator[np.ndarray]:
 def _node(grams: np.ndarray) -> int:
     """An identity of the set."""
     mixed = (grams ^ (grams >> np.uint64(31))) * _MIX
-    return int((mixed.sum(dtype=np.uint64) * _MIX ^ np.bitwise_xor.reduce(mixed) ^ np.uint64(len(grams))).view(np.int64))
+    total = mixed.sum(dtype=np.uint64, keepdims=True) * _MIX
+    return int((total ^ np.bitwise_xor.reduce(mixed) ^ np.uint64(len(grams))).view(np.int64)[0])
+
+
+def parity_bits(grams: np.ndarray) -> bytes:
+    """Whether an odd number of the set's n-grams falls into each slot; the slots are the power of two from the set's size on.
+
+    Bits that differ between two sets count n-grams that only one of them has, though not all of these.
+    """
+    slots = max(64, 1 << (len(grams) - 1).bit_length())
+    odd = np.bincount((grams & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def least_difference(x: bytes, y: bytes) -> int:
+    """A lower bound of how many n-grams only one of two sets has, from their parity bits."""
+    x, y = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+    return int(np.bitwise_count(x ^ np.bitwise_xor.reduce(y.reshape(-1, len(x)))).sum())
 
 
 def _describe(docs: DataFrame) -> DataFrame:
-    """Rows (doc_id, node, size) of documents, and rows (gram, n) of n-grams that a task has seen in several documents."""
-    schema = "doc_id long, node long, size int, gram long, n long"
+    """Rows (doc_id, node, size, bits) of documents, and rows (gram, n) of n-grams that a task has seen in several documents."""
+    schema = "doc_id long, node long, size int, bits binary, gram long, n long"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, seen = ["doc_id", "node", "size", "gram", "n"], Counter()
+        names, seen = ["doc_id", "node", "size", "bits", "gram", "n"], Counter()
         for part in slices(batches):
             sets = list(shingle_sets(part.column("text")))
             grams, counts = np.unique(np.concatenate(sets), return_counts=True)
@@ -77,11 +95,12 @@ def _describe(docs: DataFrame) -> DataFrame:
                 seen = Counter(dict(seen.most_common(2 * REPORTED)))
             none = pa.nulls(len(sets), pa.int64())
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([_node(s) for s in sets], pa.int64()),
-                                              pa.array(list(map(len, sets)), pa.int32()), none, none], names)
+                                              pa.array(list(map(len, sets)), pa.int32()),
+                                              pa.array(map(parity_bits, sets), pa.binary()), none, none], names)
         top = seen.most_common(REPORTED)
         none = pa.nulls(len(top), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, none.cast(pa.int32()), pa.array([g for g, _ in top], pa.int64()),
-                                          pa.array([n for _, n in top], pa.int64())], names)
+        yield pa.RecordBatch.from_arrays([none, none, none.cast(pa.int32()), pa.nulls(len(top), pa.binary()),
+                                          pa.array([g for g, _ in top], pa.int64()), pa.array([n for _, n in top], pa.int64())], names)
 
     return stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, schema))
 
@@ -129,10 +148,19 @@ def _may_link(a: str, b: str, percent: int) -> Column:
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes that are similar. ``nodes`` maps each node to one of its documents."""
-    first = lambda end: nodes.select(F.col("node").alias(end), F.col("doc_id").alias(f"{end}_doc"))
+    """The pairs (a, b) of nodes that are similar. ``nodes`` maps each node to one of its documents, its size and its bits."""
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            sizes = part.column("a_size").to_numpy().astype(np.int64) + part.column("b_size").to_numpy()
+            least = [least_difference(x, y) for x, y in zip(part.column("a_bits").to_pylist(), part.column("b_bits").to_pylist())]
+            most = sizes * (100 - percent) / (100 + percent) + 1e-6
+            yield part.select(["a", "b", "a_doc", "b_doc"]).filter(pa.array(np.array(least, np.int64) <= most))
+
+    first = lambda end: nodes.select(F.col("node").alias(end), *(F.col(c).alias(f"{end}_{n}") for c, n in (
+        ("doc_id", "doc"), ("size", "size"), ("bits", "bits"))))
     pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-                   .join(first("a"), "a").join(first("b"), "b"))
+                   .join(first("a"), "a").join(first("b"), "b").mapInArrow(near, "a long, b long, a_doc long, b_doc long"))
     # A bitmap of fixed size keeps most documents without a candidate pair out; the joins below drop the rest.
     slot = lambda doc: F.pmod(doc, F.lit(_SLOTS)).cast("int")
     slots = pairs.select(F.explode(F.array(slot("a_doc"), slot("b_doc"))).alias("slot")).distinct().toArrow().column("slot").to_numpy()
@@ -182,7 +210,8 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                 .orderBy(F.desc("n"), "gram").limit(COMMON).toArrow())
     common = frequent.column("gram").to_numpy().view(np.uint64)[::-1]  # rarest first
     own = described.where("gram is null").select("doc_id", "node", "size")
-    nodes = stored(own.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
+    nodes = stored(described.where("size > 0").groupBy("node").agg(F.min(F.struct("doc_id", "size", "bits")).alias("first"))
+                   .select("node", "first.*"))
 
     by_gram = Window.partitionBy("gram")
     rows = (_prefixes(docs, common, percent)
