@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from valora.operators.registry import apply_updates
 from valora.operators.validate import validate_updates
+from valora.plans.feed import upsert_registry
 from valora.sources import versioned
+from valora.sources.registry import compact
 from valora.streaming.feed import merge_stream, registry_table, run_to_end, validate_stream
 
 
@@ -44,12 +46,24 @@ def test_registry_stream_restart_equals_batch(spark, small, split_feed):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     root, ckpt = os.path.join(work, "state"), os.path.join(work, "ckpt")
     _stop_after(merge_stream(spark, _stream(spark, feed, src), facts, root, ckpt), batches=2)
-    assert versioned.latest_version(spark, root) < 6
     run_to_end(merge_stream(spark, _stream(spark, feed, src), facts, root, ckpt))
     got, want = registry_table(spark, root), apply_updates(facts, feed)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_registry_stream_continues_a_table_under_a_new_checkpoint(spark, small, split_feed):
+    feed, src = split_feed
+    facts = spark.read.parquet(os.path.join(small, "drugs_train.parquet"))
+    root = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "state")
+    upsert_registry(spark, facts, feed.where("update_id % 3 = 0"), root)
+    compact(spark, root)
+    base = versioned.latest_version(spark, root)
+    run_to_end(merge_stream(spark, _stream(spark, feed, src), facts, root, f"{root}-ckpt"))
+    assert versioned.latest_version(spark, root) == base  # batches rewrite no version
+    got, want = registry_table(spark, root), apply_updates(facts, feed)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_validation_stream_restart_equals_batch(spark, split_feed):
     feed, src = split_feed
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -40,8 +40,8 @@ def initial_state(facts: DataFrame) -> DataFrame:
     )
 
 
-def winning_updates(updates: DataFrame) -> DataFrame:
-    """One row per drug: its latest applicable update, as state rows.
+def newest_changes(updates: DataFrame) -> DataFrame:
+    """One row per drug: its latest applicable update, with the feed's columns that the registry needs.
 
     Redeliveries need no separate pass: equal copies tie on the whole struct.
     Rows whose op is neither upsert nor delete cannot be applied and are ignored.
@@ -53,13 +53,17 @@ def winning_updates(updates: DataFrame) -> DataFrame:
         F.col("op").alias("op"),
         *[F.col(c).alias(c) for c in FACT_VALUES],
     )
-    w = applicable.groupBy("drug_id").agg(F.max(version).alias("w"))
-    return w.select(
+    return applicable.groupBy("drug_id").agg(F.max(version).alias("w")).select("drug_id", "w.*")
+
+
+def winning_updates(updates: DataFrame) -> DataFrame:
+    """The latest applicable update of each drug, as state rows."""
+    return newest_changes(updates).select(
         "drug_id",
-        *[F.col(f"w.{c}").alias(c) for c in FACT_VALUES],
-        F.col("w.update_id").alias("last_update_id"),
-        F.col("w.updated_at").alias("last_updated_at"),
-        (F.col("w.op") == "delete").alias("is_deleted"),
+        *FACT_VALUES,
+        F.col("update_id").alias("last_update_id"),
+        F.col("updated_at").alias("last_updated_at"),
+        (F.col("op") == "delete").alias("is_deleted"),
     )
 
 

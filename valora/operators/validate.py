@@ -45,6 +45,11 @@ def validate_facts(facts: DataFrame) -> DataFrame:
     )
 
 
+def with_fact_checks(facts: DataFrame) -> DataFrame:
+    """Fact rows with ``reasons`` and ``accepted`` appended."""
+    return facts.withColumn("reasons", _reasons(fact_checks())).withColumn("accepted", F.size("reasons") == 0)
+
+
 def update_checks() -> dict[str, Column]:
     op = F.col("op")
     checks = {
@@ -73,10 +78,3 @@ def with_update_checks(updates: DataFrame) -> DataFrame:
 def validate_updates(updates: DataFrame) -> DataFrame:
     """One row per distinct update_id: ``update_id``, ``drug_id``, ``accepted``, ``reasons``."""
     return validate_update_rows(updates.dropDuplicates(["update_id"]))
-
-
-def split_accepted(checked: DataFrame, rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Accepted rows of ``rows`` and quarantined rows with their reasons."""
-    good = rows.join(checked.where("accepted").select(*keys), keys, "left_semi")
-    bad = rows.join(checked.where("not accepted").select(*keys, "reasons"), keys, "inner")
-    return good, bad

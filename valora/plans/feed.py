@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from valora.operators import registry as reg
 from valora.operators.dedupe import count_copies
 from valora.operators.reports import late_updates, price_changes
-from valora.operators.validate import split_accepted, validate_updates
+from valora.operators.validate import with_update_checks
 from valora.plans.preparation import FACT_REASONS_SQL
 from valora.session import output_dir
-from valora.sources import versioned
+from valora.sources.tables import write_by_verdict
+from valora.sources.registry import append_changes, ensure_registry, registry_state
 from valora.sources.tables import read_table
 
 # The past moment of the default as-of rebuild.
@@ -29,33 +30,21 @@ def late_update_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_update_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Check feed rows; write accepted updates and quarantined updates with reasons."""
+    """Check feed rows; write accepted updates and quarantined updates, with reasons, as two partitions."""
     feed = read_table(spark, folder, "drug_updates").dropDuplicates(["update_id"])
-    checked = validate_updates(feed)
-    base = output_dir(spark, folder, "validate_update_feed")
-    checked.write.mode("overwrite").parquet(f"{base}/checks")
-    checked = spark.read.parquet(f"{base}/checks")
-    good, bad = split_accepted(checked, feed, ["update_id"])
-    good.write.mode("overwrite").parquet(f"{base}/accepted")
-    bad.write.mode("overwrite").parquet(f"{base}/quarantined")
-    return checked
+    checked = write_by_verdict(with_update_checks(feed), output_dir(spark, folder, "validate_update_feed"))
+    return checked.select("update_id", "drug_id", "accepted", "reasons")
 
 
 def upsert_registry(spark: SparkSession, facts: DataFrame, feed: DataFrame, root: str) -> DataFrame:
     """Merge ``feed`` into the registry table at ``root`` and return the visible registry.
 
-    The first run seeds the table from ``facts``; later runs merge into the
-    latest version, so running again with the same feed changes nothing.
+    The first run starts the table from ``facts``; running again with the same
+    feed changes nothing.
     """
-    state = versioned.read_latest(spark, root)
-    version = versioned.latest_version(spark, root)
-    if state is None:
-        version = 0
-        versioned.write_version(reg.initial_state(facts), root, version)
-        state = versioned.read_version(spark, root, version)
-    merged = reg.merge_state(state, feed)
-    versioned.write_version(merged, root, version + 1)
-    return reg.visible(versioned.read_version(spark, root, version + 1))
+    ensure_registry(spark, facts, root)
+    append_changes(feed, root)
+    return reg.visible(registry_state(spark, root))
 
 
 def apply_drug_updates(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,10 +14,10 @@ from valora.operators.dedupe import dedupe_packaging as _dedupe_packaging
 from valora.operators.dedupe import distinct_ingredients
 from valora.operators.joins import join_ingredients as _join_ingredients
 from valora.operators.joins import join_packaging
-from valora.operators.validate import split_accepted, validate_facts
+from valora.operators.validate import with_fact_checks
 from valora.plans import sqlparts as _q
 from valora.session import output_dir
-from valora.sources.tables import read_table
+from valora.sources.tables import read_table, write_by_verdict
 from valora.spec import PACKAGING_FEATURES
 
 
@@ -110,19 +110,16 @@ def marketing_cycle(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def log_price_target(spark: SparkSession, folder: str) -> DataFrame:
-    """ln(price) of facts with a positive price; the others are written as rejected."""
+    """ln(price) of facts with a positive price; the others are written as ``rejected``, their number as ``rejected_count``."""
     facts = read_table(spark, folder, "drugs_train").distinct()
     labelled = facts.select("drug_id", "price", log_price("price").alias("logprice"))
     rejected = labelled.where(F.col("logprice").isNull()).select("drug_id", "price")
     base = output_dir(spark, folder, "log_price_target")
-    rejected.write.mode("overwrite").parquet(f"{base}/rejected")
+    rejected = _write_and_read(spark, rejected, f"{base}/rejected")
+    rejected.agg(F.count(F.lit(1)).alias("n_rejected")).write.mode("overwrite").parquet(f"{base}/rejected_count")
     return labelled.where(F.col("logprice").isNotNull())
 
 
-def rejected_price_count(spark: SparkSession, folder: str) -> int:
-    return spark.read.parquet(output_dir(spark, folder, "log_price_target", "rejected")).count()
-
-
 def dedupe_packaging(spark: SparkSession, folder: str) -> DataFrame:
     return _dedupe_packaging(read_table(spark, folder, "packaging"))
 
@@ -149,15 +146,10 @@ def join_ingredients(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_drug_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """Check labelled facts; write accepted facts and quarantined facts with reasons."""
+    """Check labelled facts; write accepted facts and quarantined facts, with reasons, as two partitions."""
     facts = read_table(spark, folder, "drugs_train").distinct()
-    checked = validate_facts(facts)
-    base = output_dir(spark, folder, "validate_drug_facts")
-    checked = _write_and_read(spark, checked, f"{base}/checks")
-    good, bad = split_accepted(checked, facts, ["drug_id"])
-    good.write.mode("overwrite").parquet(f"{base}/accepted")
-    bad.write.mode("overwrite").parquet(f"{base}/quarantined")
-    return checked
+    checked = write_by_verdict(with_fact_checks(facts), output_dir(spark, folder, "validate_drug_facts"))
+    return checked.select("drug_id", "accepted", "reasons")
 
 
 # Reference queries (DuckDB) of the jobs above.

@@ -2,7 +2,6 @@
 
 Every job keeps its progress in a checkpoint folder, so a stop at any point
 followed by a restart neither loses nor repeats input: the file sinks are
-exactly-once, and the registry merge writes micro-batch ``b`` as table
-version ``b + 1`` computed from version ``b``, which a replay rewrites
-identically.
+exactly-once, and the registry merge gives the same table when a micro-batch
+is appended again.
 """

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from valora.operators import registry as reg
 from valora.operators.validate import with_update_checks
 from valora.session import output_dir
-from valora.sources import versioned
+from valora.sources.registry import append_changes, ensure_registry, registry_state
 from valora.sources.tables import read_table
 
 
@@ -36,17 +36,15 @@ def run_to_end(query) -> None:
 
 def merge_stream(spark: SparkSession, updates: DataFrame, facts: DataFrame, root: str, checkpoint: str,
                  trigger_once: bool = False):
-    """Start merging a stream of updates into the registry table at ``root``.
+    """Start merging a stream of updates into the registry table at ``root``; returns the running query.
 
-    Version 0 is seeded from ``facts``; micro-batch ``b`` writes version
-    ``b + 1`` from version ``b``. Returns the running query.
+    A new table starts from ``facts``. An existing one may have been fed under
+    any other checkpoint: each micro-batch only appends its newest changes.
     """
-    if versioned.latest_version(spark, root) is None:
-        versioned.write_version(reg.initial_state(facts), root, 0)
+    ensure_registry(spark, facts, root)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        state = versioned.read_version(batch.sparkSession, root, batch_id)
-        versioned.write_version(reg.merge_state(state, batch), root, batch_id + 1)
+        append_changes(batch, root)
 
     writer = updates.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     if trigger_once:
@@ -55,7 +53,7 @@ def merge_stream(spark: SparkSession, updates: DataFrame, facts: DataFrame, root
 
 
 def registry_table(spark: SparkSession, root: str) -> DataFrame:
-    return reg.visible(versioned.read_latest(spark, root))
+    return reg.visible(registry_state(spark, root))
 
 
 def stream_drug_updates(spark: SparkSession, folder: str) -> DataFrame:
