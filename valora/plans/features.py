@@ -1,18 +1,20 @@
 """Feature jobs: fill values, category dictionaries, text models and assembled vectors.
 
-The fitted parts come from the shared design of ``valora.plans.training``
-(fitted on the train part of the prepared labelled rows), so every job here
-reports the same state that the saved model uses.
+All state is fitted on the train part of the prepared labelled rows. Fill values
+and dictionaries are fitted by themselves; jobs over text components read the
+design table of ``valora.plans.training``, which the model is fitted on.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from valora.functions.text import ascii_fold, normalize_ws, tokenize
+from valora.operators import encode, impute
 from valora.operators.featurize import featurizer_parts, text_vector_column
 from valora.operators.text_models import feature_prefix, tfidf_long
 from valora.plans import model as M
@@ -27,30 +29,38 @@ def train_part(spark: SparkSession, folder: str) -> DataFrame:
     return M.labelled(training_rows(spark, folder)).where(F.col("split") == "train")
 
 
+def _fill_and_dictionary(spark: SparkSession, folder: str):
+    """The fill values and category dictionaries of the train part; its joins run once for both."""
+    rows = train_part(spark, folder).select(*NUMERIC_FEATURES, *CATEGORY_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return (impute.fit_fill_values(rows, NUMERIC_FEATURES, CATEGORY_COLUMNS),
+                encode.fit_category_dictionary(rows, CATEGORY_COLUMNS))
+    finally:
+        rows.unpersist()
+
+
 def fit_fill_values(spark: SparkSession, folder: str) -> DataFrame:
-    fill, _, _ = featurizer_parts(design(spark, folder).featurizer)
-    return fill.table(spark)
+    return impute.fit_fill_values(train_part(spark, folder), NUMERIC_FEATURES, CATEGORY_COLUMNS).table(spark)
 
 
 def apply_fill_values(spark: SparkSession, folder: str) -> DataFrame:
-    fill, _, _ = featurizer_parts(design(spark, folder).featurizer)
+    fill = impute.fit_fill_values(train_part(spark, folder), NUMERIC_FEATURES, CATEGORY_COLUMNS)
     cols = [M.KEY] + NUMERIC_FEATURES + CATEGORY_COLUMNS + ["active_ingredient"]
     return fill.transform(scoring_rows(spark, folder)).select(*cols)
 
 
 def guard_unseen_categories(spark: SparkSession, folder: str) -> DataFrame:
-    fill, dictionary, _ = featurizer_parts(design(spark, folder).featurizer)
+    fill, dictionary = _fill_and_dictionary(spark, folder)
     guarded = dictionary.guard(fill.transform(scoring_rows(spark, folder)))
     return guarded.select(M.KEY, "active_ingredient", *CATEGORY_COLUMNS)
 
 
 def fit_category_dictionary(spark: SparkSession, folder: str) -> DataFrame:
-    _, dictionary, _ = featurizer_parts(design(spark, folder).featurizer)
-    return dictionary.table(spark)
+    return encode.fit_category_dictionary(train_part(spark, folder), CATEGORY_COLUMNS).table(spark)
 
 
 def encode_categories(spark: SparkSession, folder: str) -> DataFrame:
-    fill, dictionary, _ = featurizer_parts(design(spark, folder).featurizer)
+    fill, dictionary = _fill_and_dictionary(spark, folder)
     encoded = dictionary.transform(fill.transform(scoring_rows(spark, folder)))
     return encoded.select(M.KEY, "active_ingredient", *CATEGORY_COLUMNS)
 

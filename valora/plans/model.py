@@ -18,6 +18,7 @@ Flow (all fitted state comes from training rows only):
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
@@ -87,11 +88,11 @@ class Design:
 
 
 def build_design(spark: SparkSession, prepared: DataFrame, work: str, cfg: TrainConfig,
-                 reuse: bool = True) -> Design:
+                 reuse: bool = False) -> Design:
     """Fit the featurizer on the train part and write the design table under ``work``.
 
-    With ``reuse``, a design already written under ``work`` (by an earlier
-    job over the same input) is read instead of recomputed.
+    With ``reuse``, a design already written under ``work`` is read instead; the
+    folder's name must then tell inputs and settings apart (see ``design_key``).
     """
     feat_path, table_path = f"{work}/featurizer", f"{work}/design"
     info_path = f"{work}/design_info"
@@ -108,10 +109,16 @@ def build_design(spark: SparkSession, prepared: DataFrame, work: str, cfg: Train
         spark.createDataFrame([(json.dumps(info),)], "info string").coalesce(1).write.mode(
             "overwrite").parquet(info_path)
     info = _read_info(spark, info_path)
-    table = spark.read.parquet(table_path).repartition(_partitions(spark)).persist(StorageLevel.MEMORY_AND_DISK)
+    table = spark.read.parquet(table_path).repartition(_partitions(spark))
     return Design(PipelineModel.load(feat_path), info, table)
 
 
+def design_key(fingerprint: str, cfg: TrainConfig) -> str:
+    """A name for the design of the input files with this fingerprint under the settings that shape it."""
+    shape = (fingerprint, cfg.seed, cfg.test_share, cfg.valid_share, cfg.as_of, cfg.spec)
+    return hashlib.sha1(repr(shape).encode()).hexdigest()[:12]
+
+
 def _read_info(spark: SparkSession, path: str) -> dict | None:
     try:
         rows = spark.read.parquet(path).collect()
@@ -171,8 +178,15 @@ def predict(pipeline: PipelineModel, meta: dict, rows: DataFrame, output: str =
 def train_model(spark: SparkSession, prepared: DataFrame, store: str, work: str,
                 cfg: TrainConfig = TrainConfig()) -> DataFrame:
     """Train, evaluate and save version ``cfg.version``; returns the one-row metrics table."""
+    return metrics_frame(spark, fit_and_save(spark, prepared, store, work, cfg)[1])
+
+
+def fit_and_save(spark: SparkSession, prepared: DataFrame, store: str, work: str,
+                 cfg: TrainConfig) -> tuple[PipelineModel, dict]:
+    """As `train_model`; returns the fitted pipeline itself, not a reloaded one, and its metadata."""
     rejected(prepared).write.mode("overwrite").parquet(f"{work}/quarantine_price")
     design = build_design(spark, prepared, work, cfg)
+    design.table.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fit_rows = design.part("fit").select("label", "features")
         valid_rows = design.part("valid").select("label", "features")
@@ -192,14 +206,15 @@ def train_model(spark: SparkSession, prepared: DataFrame, store: str, work: str,
             "metrics": {"n_train": n_train, "n_test": int(metrics["n"]), "mape": metrics["mape"],
                         "mse": metrics["mse"], "r2": metrics["r2"]},
         }
-        store_io.save_bundle(spark, store, cfg.version, scoring_pipeline(design.featurizer, booster), meta)
+        pipeline = scoring_pipeline(design.featurizer, booster)
+        store_io.save_bundle(spark, store, cfg.version, pipeline, meta)
         tuning.trials_frame(spark, trials).write.mode("overwrite").parquet(
             store_io.table_path(store, cfg.version, "trials"))
         folds_frame(spark, fold_rows).write.mode("overwrite").parquet(
             store_io.table_path(store, cfg.version, "folds"))
     finally:
         design.table.unpersist()
-    return metrics_frame(spark, meta)
+    return pipeline, meta
 
 
 def metrics_frame(spark: SparkSession, meta: dict) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from valora.functions.text import normalize_ws
 from valora.operators import reports as rep
 from valora.operators.dedupe import dedupe_packaging, distinct_ingredients
-from valora.operators.joins import join_ingredients, join_packaging
 from valora.operators.splits import is_test
 from valora.plans.preparation import training_rows
 from valora.plans import sqlparts as _q
@@ -62,33 +61,33 @@ def split_balance_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_funnel_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows and drugs after each preparation stage, in one pass per stage.
+    """Rows and drugs after each preparation stage.
 
-    Stages share one cached projection of the joined rows, so the joins run
-    once; the five counts are then one aggregate each.
+    Each fact carries the number of its matches, so that one aggregate over the
+    facts counts every stage and no joined row is made.
     """
     facts = read_table(spark, folder, "drugs_train").distinct()
     f = facts.select("drug_id", "price", normalize_ws("description").alias("lower_description"))
-    lookup = dedupe_packaging(read_table(spark, folder, "packaging"))
-    packed = join_packaging(f, lookup, how="inner").select("drug_id", "price")
-    ing = distinct_ingredients(read_table(spark, folder, "ingredients"))
-    joined = join_ingredients(packed, ing).select("drug_id", "price")
-
-    def stage(name, order, df):
-        return df.agg(F.lit(name).alias("stage"), F.lit(order).alias("stage_order"),
-                      F.count(F.lit(1)).alias("n_rows"), F.count_distinct("drug_id").alias("n_drugs"))
-
-    parts = [
-        stage("facts", 1, f),
-        stage("with_description", 2, f.where(F.col("lower_description").isNotNull())),
-        stage("packaging_join", 3, packed),
-        stage("ingredient_join", 4, joined),
-        stage("positive_price", 5, joined.where(F.col("price") > 0)),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    packs = dedupe_packaging(read_table(spark, folder, "packaging")).groupBy("lower_description").agg(
+        F.count(F.lit(1)).alias("n_packs"))
+    ings = distinct_ingredients(read_table(spark, folder, "ingredients")).groupBy(F.col("drug_id").alias("_id")).agg(
+        F.count(F.lit(1)).alias("n_ings"))
+    f = f.join(packs, "lower_description", "left").join(ings, F.col("drug_id").eqNullSafe(F.col("_id")), "left")
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    packed = F.coalesce("n_packs", none)
+    joined = packed * F.coalesce("n_ings", none)
+    stages = {
+        "facts": one,
+        "with_description": F.when(F.col("lower_description").isNotNull(), one).otherwise(none),
+        "packaging_join": packed,
+        "ingredient_join": joined,
+        "positive_price": F.when(F.col("price") > 0, joined).otherwise(none),
+    }
+    totals = f.agg(*[total for name, n in stages.items() for total in (
+        F.coalesce(F.sum(n), none).alias(f"{name}_rows"), F.count_distinct(F.when(n > 0, F.col("drug_id"))).alias(f"{name}_drugs"))])
+    rows = [F.struct(F.lit(name).alias("stage"), F.lit(i).alias("stage_order"), F.col(f"{name}_rows").alias("n_rows"),
+                     F.col(f"{name}_drugs").alias("n_drugs")) for i, name in enumerate(stages, 1)]
+    return totals.select(F.inline(F.array(*rows)))
 
 
 # Reference queries (DuckDB) of the jobs above.

@@ -4,9 +4,9 @@ Tree ensembles on MLlib cost one Spark job per tree level, and the text
 components make the feature vector about 1,200 wide: the full search (30 trials
 of 100 to 500 trees, then 5 folds of up to 500 rounds) is meant for a cluster.
 
-All jobs over ``drugs_train`` share one design table and one saved model per
-input folder under the shared output folder, so a model trained by
-``train_price_model`` is the one that scoring, holdout and fold reports use.
+Single fits share the design table of their input files, which is built anew
+when a file changes. Scoring, holdout and fold reports load a model that
+``train_price_model`` has saved, and fail where there is none.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from valora.plans.preparation import scoring_rows, training_rows
 from valora.session import ensure_checkpoint_dir, output_dir
 from valora.sources import models as store_io
 from valora.sources.csv import write_csv
-from valora.sources.tables import read_table
+from valora.sources.tables import read_table, table_fingerprint
 
 QUERY_BUDGET = tuning.Budget()
 # A save-and-load check needs a model, not a good one: few trials and folds, over the whole search space.
@@ -51,16 +51,8 @@ def model_store(spark: SparkSession, folder: str) -> str:
 
 
 def design(spark: SparkSession, folder: str) -> M.Design:
-    return M.build_design(spark, training_rows(spark, folder), _work(spark, folder), QUERY_CONFIG)
-
-
-def ensure_model(spark: SparkSession, folder: str, version: str = "latest") -> str:
-    """The store holding model ``version`` for ``folder``, training it first if absent."""
-    store = model_store(spark, folder)
-    if not store_io.exists(spark, store, version):
-        cfg = M.TrainConfig(version=version, budget=QUERY_BUDGET)
-        M.train_model(spark, training_rows(spark, folder), store, _work(spark, folder), cfg)
-    return store
+    key = M.design_key(table_fingerprint(spark, folder, ["drugs_train", "packaging", "ingredients"]), QUERY_CONFIG)
+    return M.build_design(spark, training_rows(spark, folder), _work(spark, folder, f"design-{key}"), QUERY_CONFIG, reuse=True)
 
 
 def train_price_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,7 +106,7 @@ def score_param_set(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _trials(spark, folder) -> DataFrame:
-    store = ensure_model(spark, folder)
+    store = model_store(spark, folder)
     return spark.read.parquet(store_io.table_path(store, "latest", "trials"))
 
 
@@ -134,12 +126,12 @@ def best_trial(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kfold_train_select(spark: SparkSession, folder: str) -> DataFrame:
-    store = ensure_model(spark, folder)
+    store = model_store(spark, folder)
     return spark.read.parquet(store_io.table_path(store, "latest", "folds"))
 
 
 def predict_holdout(spark: SparkSession, folder: str) -> DataFrame:
-    store = ensure_model(spark, folder)
+    store = model_store(spark, folder)
     pipeline, meta = M.load(spark, store, "latest")
     rows = M.labelled(training_rows(spark, folder)).where(F.col("split") == "test")
     return M.predict(pipeline, meta, rows).select(M.KEY, "label", "prediction")
@@ -158,7 +150,9 @@ def _group_mean_predictions(fit_rows: DataFrame, check_rows: DataFrame) -> DataF
 
 
 def baseline_holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    rows = M.labelled(training_rows(spark, folder)).select(M.KEY, "dosage_form", "label", "split")
+    path = output_dir(spark, folder, "holdout_baseline_rows")
+    M.labelled(training_rows(spark, folder)).select(M.KEY, "dosage_form", "label", "split").write.mode("overwrite").parquet(path)
+    rows = spark.read.parquet(path)
     pred = _group_mean_predictions(rows.where("split = 'train'"), rows.where("split = 'test'"))
     return regression_metrics(pred, percent=True)
 
@@ -198,7 +192,7 @@ def fold_mape_baseline(spark: SparkSession, folder: str, nfold: int = 5) -> Data
 
 def score_drugs(spark: SparkSession, folder: str, version: str = "latest") -> DataFrame:
     """Score the facts to score with a saved model and write the CSV submission."""
-    store = ensure_model(spark, folder, version)
+    store = model_store(spark, folder)
     scored = M.score(spark, scoring_rows(spark, folder), store, version)
     path = write_csv(scored, output_dir(spark, folder, f"submission_{version}"))
     return spark.read.schema("drug_id string, price double").option("header", True).csv(path)
@@ -218,7 +212,7 @@ def retrain_on_registry(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_registry(spark: SparkSession, folder: str, version: str = "latest") -> DataFrame:
     """Score every drug of the registry with a saved model and write the CSV."""
-    store = ensure_model(spark, folder, version)
+    store = model_store(spark, folder)
     facts = registry_facts(spark, folder).drop("last_update_id", "price")
     prepared = prepare_rows(facts, read_table(spark, folder, "packaging"), read_table(spark, folder, "ingredients"),
                             packaging_join="left", keep_price=False)
@@ -232,12 +226,11 @@ def model_save_load_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     store = output_dir(spark, folder, "roundtrip_models")
     work = _work(spark, folder)
     cfg = M.TrainConfig(version="v1", budget=ROUNDTRIP_BUDGET)
-    M.train_model(spark, training_rows(spark, folder), store, work, cfg)
+    pipeline, meta = M.fit_and_save(spark, training_rows(spark, folder), store, work, cfg)
     rows_path = output_dir(spark, folder, "roundtrip_rows")
     scoring_rows(spark, folder).withColumn("_row", F.monotonically_increasing_id()).write.mode(
         "overwrite").parquet(rows_path)
     rows = spark.read.parquet(rows_path)
-    pipeline, meta = M.load(spark, store, "v1")
     before = M.predict(pipeline, meta, rows).select("_row", M.KEY, F.exp("prediction").alias("price_before"))
     fresh = spark.newSession()
     pipeline2, meta2 = M.load(fresh, store, "v1")

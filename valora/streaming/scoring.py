@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from valora.operators.prepare import prepare_scoring_rows
 from valora.plans import model as M
-from valora.plans.training import ensure_model
+from valora.plans.training import model_store
 from valora.session import output_dir
 from valora.sources.tables import read_table
 from valora.streaming.feed import feed_stream, run_to_end
@@ -32,7 +32,7 @@ def score_stream(spark: SparkSession, facts: DataFrame, packaging: DataFrame, in
 
 
 def stream_score_drugs(spark: SparkSession, folder: str, version: str = "latest") -> DataFrame:
-    store = ensure_model(spark, folder, version)
+    store = model_store(spark, folder)
     base = output_dir(spark, folder, f"stream_scores_{version}")
     sink = os.path.join(base, "scores")
     q = score_stream(spark, feed_stream(spark, folder, "drugs_test"), read_table(spark, folder, "packaging"),
