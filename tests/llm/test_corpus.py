@@ -83,6 +83,14 @@ def test_toxicity_of_held_out_documents(spark):
     assert toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels.limit(0))).where("score is null").count() == 0
 
 
+def test_toxicity_counts_how_often_ngrams_occur(spark):
+    # Made-up texts that all hold the same words; toxic ones repeat one of them.
+    docs = [(i, invented(i) + " vexrot vexrot" * (15 if i % 2 else 1)) for i in range(240)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(240)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(table(spark, docs), labels)
+    assert all(r.predicted == r.doc_id % 2 for r in toxicity.score_toxicity(table(spark, docs), model).collect())
+
+
 def test_quality_of_held_out_documents(spark):
     docs, labels = labelled(spark, " Well. Said. Indeed." * 12)
     scored = quality.score_quality(docs, quality.fit_quality(docs, labels)).collect()

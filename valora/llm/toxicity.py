@@ -1,8 +1,9 @@
 """Toxicity scores of documents: a linear classifier on character n-grams scaled by naive Bayes log-count ratios.
 
-An n-gram counts once per document. Its value is the log ratio of its document frequencies in toxic and other texts
-(smoothed by one), and a logistic regression weighs these values. Only the n-grams with the most evidence for either
-class are kept, by the likelihood-ratio statistic.
+An n-gram counts by its rate in a text: occurrences per 1000 characters. So texts of any length compare, and n-grams
+tell that occur in all texts but more often in toxic ones. The rate is multiplied by the log ratio of the n-gram's mean
+rates in toxic and other texts (smoothed by one occurrence), and a logistic regression weighs these values. Only the
+n-grams with the most evidence for either class are kept, by the likelihood-ratio statistic.
 """
 
 from __future__ import annotations
@@ -44,40 +45,48 @@ class NGramModel:
     values: np.ndarray
     bias: float = 0.0
 
-    def hits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of text and feature, each once."""
+    def hits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pairs of text and feature, each once, and the feature's rate in the text."""
         known = np.zeros(1 << _FILTER_BITS, bool)
         known[self.codes >> np.uint64(64 - _FILTER_BITS)] = True
-        pairs = [np.zeros(0, np.int64)]
+        pairs, lengths = [np.zeros(0, np.int64)], np.zeros(len(texts), np.int64)
         for codes, offsets, order in ngrams(texts):
+            lengths = np.diff(offsets)
             at = np.flatnonzero(known[codes >> np.uint64(64 - _FILTER_BITS)]) if len(self.codes) else np.zeros(0, int)
             feature = np.searchsorted(self.codes, codes[at]).clip(max=max(0, len(self.codes) - 1))
             text = np.searchsorted(offsets, at, "right") - 1
             same = (self.codes[feature] == codes[at]) & (at + order <= offsets[text + 1]) if len(at) else np.zeros(0, bool)
             pairs.append(text[same] * len(self.codes) + feature[same])
-        found = np.unique(np.concatenate(pairs))
-        return np.divmod(found, max(1, len(self.codes)))
+        found, times = np.unique(np.concatenate(pairs), return_counts=True)
+        text, feature = np.divmod(found, max(1, len(self.codes)))
+        return text, feature, 1000 * times / lengths[text]
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        text, feature = self.hits(texts)
-        total = self.bias + np.bincount(text, self.values[feature], minlength=len(texts))
+        text, feature, rate = self.hits(texts)
+        total = self.bias + np.bincount(text, self.values[feature] * rate, minlength=len(texts))
         return 1 / (1 + np.exp(-total.clip(-500, 500)))
 
 
-def _document_frequencies(sample: DataFrame) -> DataFrame:
-    """Documents of each class that hold an n-gram: code, n0, n1."""
+def _summed_rates(sample: DataFrame) -> DataFrame:
+    """An n-gram's rates, summed over the documents of each class: code, n0, n1.
+
+    The sums are whole numbers of occurrences per million characters, so they don't depend on the order of addition.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, limit=_SLICE_BYTES):
-            labels, seen = part.column("label").to_numpy(), ([np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)])
+            labels = part.column("label").to_numpy()
+            seen, rates = ([np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]), ([np.zeros(0)], [np.zeros(0)])
             for codes, offsets, order in ngrams(part.column("text")):
-                for label, start, end in zip(labels, offsets, offsets[1:] - order + 1):
-                    if end > start:
-                        seen[label].append(np.unique(codes[start:end]))
+                for label, start, end in zip(labels, offsets, offsets[1:]):
+                    if end - start >= order:
+                        found, times = np.unique(codes[start:end - order + 1], return_counts=True)
+                        seen[label].append(found)
+                        rates[label].append(np.rint(1e6 * times / (end - start)))
             codes, at = np.unique(np.concatenate(seen[0] + seen[1]), return_inverse=True)
             split = sum(map(len, seen[0]))
-            counts = [np.bincount(x, minlength=len(codes)) for x in (at[:split], at[split:])]
-            yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), *map(pa.array, counts)], ["code", "n0", "n1"])
+            sums = [np.bincount(x, np.concatenate(r), minlength=len(codes)).astype(np.int64) for x, r in zip((at[:split], at[split:]), rates)]
+            yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), *map(pa.array, sums)], ["code", "n0", "n1"])
 
     return sample.mapInArrow(run, "code long, n0 long, n1 long").groupBy("code").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
 
@@ -106,11 +115,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, fe
     n0, n1 = size.get(0, 0), size.get(1, 0)
     if not n0 or not n1:
         return NGramModel(np.zeros(0, np.uint64), np.zeros(0), float(np.log((n1 + 0.5) / (n0 + 0.5))))
-    a, b = F.col("n1"), F.col("n0")
-    part = lambda k, n, of: F.when(k > 0, k * F.log(k * (n0 + n1) / (of * n))).otherwise(0.0)
-    evidence = part(a, n1, a + b) + part(b, n0, a + b) + part(n1 - a, n1, n0 + n1 - a - b) + part(n0 - b, n0, n0 + n1 - a - b)
+    a, b = F.col("n1") / 1000, F.col("n0") / 1000  # per 1000 characters
+    part = lambda k, n: F.when(k > 0, k * F.log(k * (n0 + n1) / ((a + b) * n))).otherwise(0.0)
+    evidence = part(a, n1) + part(b, n0)
     ratio = F.log((a + 1) / (n1 + 2)) - F.log((b + 1) / (n0 + 2))
-    best = (_document_frequencies(sample).select("code", evidence.alias("evidence"), ratio.alias("ratio"))
+    best = (_summed_rates(sample).select("code", evidence.alias("evidence"), ratio.alias("ratio"))
             .where(F.abs("ratio") >= 1).orderBy(F.desc("evidence"), "code").limit(features).collect())
     codes = np.array([r["code"] for r in best], np.int64).view(np.uint64)
     order = np.argsort(codes)
@@ -118,16 +127,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, fe
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, limit=_SLICE_BYTES):
-            text, feature = model.hits(part.column("text"))
+            text, feature, rate = model.hits(part.column("text"))
             ends = np.searchsorted(text, np.arange(part.num_rows + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([part.column("label"), pa.ListArray.from_arrays(ends, feature.astype(np.int32))],
-                                             ["label", "features"])
+            lists = [pa.ListArray.from_arrays(ends, x) for x in (feature.astype(np.int32), rate.astype(np.float32))]
+            yield pa.RecordBatch.from_arrays([part.column("label"), *lists], ["label", "features", "rates"])
 
-    rows = sample.mapInArrow(found, "label long, features array<int>").toArrow()
+    rows = sample.mapInArrow(found, "label long, features array<int>, rates array<float>").toArrow()
     lists = rows.column("features").combine_chunks()
-    column = lists.flatten().to_numpy()
+    column, rate = lists.flatten().to_numpy(), rows.column("rates").combine_chunks().flatten().to_numpy()
     row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-    weights, bias = logistic_regression(row, column, model.values[column], rows.column("label").to_numpy(), len(codes))
+    weights, bias = logistic_regression(row, column, model.values[column] * rate, rows.column("label").to_numpy(), len(codes))
     return NGramModel(model.codes, model.values * weights, bias)
 
 
