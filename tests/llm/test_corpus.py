@@ -191,3 +191,14 @@ def test_license_names_and_notices(spark):
     assert {n.label for n in out[2].notices} == {"gpl-notice"} and not out[3].notices
     assert all(not out[i].places and not out[i].notices for i, _ in ODD)
     assert licenses.find_licenses(table(spark, docs).limit(0)).count() == 0
+
+
+def test_license_notices_run_over_lines_in_close_text(spark):
+    template, *_ = (t for t, label in licenses.TEMPLATES.items() if label == "mit-notice")
+    wrapped = "\n".join(" * " + " ".join(template.split()[i:i + 7]) for i in range(0, 20, 7))
+    scattered = " ".join(w + " " + invented(i, 20) for i, w in enumerate(template.split()))
+    halves = template.split()[:10], template.split()[10:]
+    docs = [(1, f"of a copy\n\n{wrapped}\n{wrapped}\n"), (2, scattered), (3, " ".join(halves[0])), (4, " ".join(halves[1])), *ODD]
+    out = {r.doc_id: r.notices for r in licenses.find_licenses(table(spark, docs).coalesce(1)).collect()}
+    assert [(n.line, n.label, n.containment) for n in out[1]] == [(2, "mit-notice", 1.0), (5, "mit-notice", 1.0)]
+    assert all(not out[i] for i in out if i != 1)

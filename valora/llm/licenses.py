@@ -1,9 +1,10 @@
 """Find license notices in documents.
 
 Two searches run in one pass over a document's words. Names of licenses are found as consecutive words. Notices are
-found by set similarity: a line of text matches a template when it holds enough of the template's distinct words.
-Words are ordered by their document frequency in the corpus, rarest first, so that a line needs a closer look only if
-it holds one of a template's few rarest words.
+found by set similarity: a stretch of text matches a template when it holds enough of the template's distinct words and
+isn't much longer than the template. It may run over line ends, as notices are mostly wrapped. Words are ordered by their
+document frequency in the corpus, rarest first, so that a text needs a closer look only around a template's few rarest
+words.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ TEMPLATES = {
     "this source code form is subject to the terms of the mozilla public license": "mpl-notice",
     "this work is licensed under a creative commons attribution 4 0 international license": "cc-by-notice",
 }
-#: Share of a template's distinct words that a line must hold.
+#: Share of a template's distinct words that a stretch of text must hold. It has at most 1 / CONTAINMENT as many words.
 CONTAINMENT = 0.8
 
 
@@ -69,40 +70,85 @@ def word_frequencies(docs: DataFrame, words: list[str]) -> dict[str, int]:
     return {r["word"]: r["n"] for r in counts.collect()}
 
 
+def _near(places: np.ndarray, others: np.ndarray, width: int) -> np.ndarray:
+    """Which places lie less than ``width`` from one of the others; both are sorted, and there is at least one other."""
+    after = np.searchsorted(others, places)
+    return ((np.abs(others[after.clip(max=len(others) - 1)] - places) < width)
+            | (np.abs(places - others[(after - 1).clip(min=0)]) < width))
+
+
+def _distinct(places: np.ndarray, words: np.ndarray, width: int) -> np.ndarray:
+    """For each word, how many distinct ones the window of ``width`` places that ends with it holds."""
+    order = np.argsort(words, kind="stable")
+    again = np.full(len(words), np.iinfo(np.int64).max)
+    again[order[:-1]] = np.where(words[order[1:]] == words[order[:-1]], places[order[1:]], again[order[:-1]])
+    gone = np.searchsorted(places, np.minimum(again, places + width))  # from here on, this word doesn't count
+    return np.arange(1, len(words) + 1) - np.cumsum(np.bincount(gone, minlength=len(words) + 1))[:-1]
+
+
+def windows(places: np.ndarray, words: np.ndarray, least: int, width: int) -> list[tuple[int, int]]:
+    """Separate windows of at most ``width`` places that hold ``least`` distinct words or more, each as full as can be.
+
+    Returns the place of each window's first word, and its number of distinct words.
+    """
+    if len(words) < least:
+        return []
+    full = places[_distinct(places, words, width) >= least]
+    if not len(full):
+        return []
+    close = _near(places, full, width)
+    found, last, best = [], {}, None  # last: where each word was seen last, the longest ago first
+    for place, word in zip(places[close].tolist(), words[close].tolist()):
+        if best and place >= best[0] + width:
+            found.append(best[:2])
+            last, best = {w: p for w, p in last.items() if p > best[2]}, None
+        last.pop(word, None)
+        last[word] = place
+        while (first := next(iter(last.values()))) <= place - width:
+            del last[next(iter(last))]
+        if len(last) >= (best[1] + 1 if best else least):
+            best = first, len(last), place
+    return found + ([best[:2]] if best else [])
+
+
 def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES,
                   containment: float = CONTAINMENT, keep: list[str] | None = None) -> DataFrame:
     """Add license names and notices to each document.
 
     New columns: ``n_words``; ``places`` (``start``, the first word's index from 0, and ``label`` of each phrase found);
-    ``notices`` (``line`` from 0, ``label`` and ``containment`` of each line and template that match). Null and empty
-    texts have no words and match nothing.
+    ``notices`` (``line`` where it begins, from 0, ``label`` and ``containment`` of each stretch of text that matches a
+    template). Null and empty texts have no words and match nothing.
     """
-    sets = [(sorted(set(text.split())), label) for text, label in templates.items()]
-    frequency = word_frequencies(docs, sorted({w for words, _ in sets for w in words}))
-    ordered = [(sorted(words, key=lambda w: (frequency.get(w, 0), w)), label) for words, label in sets]
+    frequency = word_frequencies(docs, sorted({w for text in templates for w in text.split()}))
+    ordered = [(sorted(set(text.split()), key=lambda w: (frequency.get(w, 0), w)), label) for text, label in templates.items()]
+    widths = [int(len(text.split()) / containment + 1e-9) for text in templates]
     names = [(phrase.split(), label) for phrase, label in phrases.items()]
     known = sorted({w for words, _ in [*ordered, *names] for w in words})
 
     def start():
         vocabulary, index = pa.array(known, pa.large_string()), {w: i for i, w in enumerate(known)}
-        wanted = [(np.array([index[w] for w in words]), math.ceil(containment * len(words) - 1e-9), label) for words, label in ordered]
-        rare = np.zeros(len(known) + 1, bool)
-        for words, least, _ in wanted:
-            rare[words[:len(words) - least + 1]] = True
-
-        def notices(codes: np.ndarray, ends: np.ndarray) -> list[tuple[int, str, float]]:
-            found = []
-            lines = np.unique(np.searchsorted(ends, np.flatnonzero(rare[codes]), "right") - 1)
-            for line in lines:
-                held = np.zeros(len(known) + 1, bool)
-                held[codes[ends[line]:ends[line + 1]]] = True
-                for words, least, label in wanted:
-                    if ends[line + 1] - ends[line] < least:
-                        continue  # too short to hold enough words
-                    first = int(np.argmax(held[words]))  # the template's words before this one are missing
-                    if held[words[first]] and len(words) - first >= least and (n := int(held[words].sum())) >= least:
-                        found.append((int(line), label, n / len(words)))
-            return found
+        wanted = []
+        for (words, label), width in zip(ordered, widths):
+            least = math.ceil(containment * len(words) - 1e-9)
+            member, rare = np.zeros(len(known) + 1, bool), np.zeros(len(known) + 1, bool)
+            member[[index[w] for w in words]] = True
+            rare[[index[w] for w in words[:len(words) - least + 1]]] = True  # a match holds one of these
+            wanted.append((member, rare, least, width, label, len(words)))
+
+        def notices(codes: np.ndarray, begin: np.ndarray) -> list[tuple[int, str, float]]:
+            """First word, label and containment of each notice; text ``i`` begins with word ``begin[i]``."""
+            at = np.flatnonzero(codes < len(known))
+            text = np.searchsorted(begin, at, "right") - 1
+            words, places, found = codes[at], at + text * max(widths, default=0), []  # no window reaches into the next text
+            for member, rare, least, width, label, size in wanted:
+                rarest = places[rare[words]]
+                if not len(rarest):
+                    continue
+                near = np.flatnonzero(member[words])
+                near = near[_near(places[near], rarest, width)]
+                for place, n in windows(places[near], words[near], least, width):
+                    found.append((int(at[np.searchsorted(places, place)]), label, n / size))
+            return sorted(found, key=lambda f: f[0])
 
         def work(part: pa.RecordBatch) -> list[pa.Array]:
             lines, first = _lines(part.column("text"))
@@ -119,8 +165,9 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
                 for t, a in zip(text, at):
                     if a + len(words) <= begin[t + 1]:
                         places[t].append({"start": int(a - begin[t]), "label": label})
-            for line, label, share in notices(codes, split.offsets):
-                text = int(np.searchsorted(first, line, "right")) - 1
+            for word, label, share in notices(codes, begin):
+                text = int(np.searchsorted(begin, word, "right")) - 1
+                line = int(np.searchsorted(split.offsets, word, "right")) - 1
                 found[text].append({"line": line - int(first[text]), "label": label, "containment": share})
             return [pa.array(np.diff(begin)),
                     pa.array(places, pa.list_(pa.struct([("start", pa.int64()), ("label", pa.string())]))),
