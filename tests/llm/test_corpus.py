@@ -133,6 +133,18 @@ def test_fingerprints_follow_order_and_edits(spark):
     assert nexts[1] == base and nexts[5] is None and nexts[9007] == base and len(nexts) == 5 + len(ODD)
 
 
+def test_fingerprints_show_edits_of_unspaced_and_short_texts(spark, tmp_path):
+    # Made-up text: random characters without spaces.
+    r = random.Random(8)
+    unspaced = lambda first, n: "".join(chr(first + int(r.random() ** 2 * 900)) for _ in range(n))
+    docs = [(1, unspaced(0x4E00, 600)), (2, unspaced(0x4E00, 40)), (3, "x" * 3000), (4, "three short words"), (5, "lonesome"),
+            (6, "\n".join(unspaced(0x3041, 90) for _ in range(50))), (7, invented(7, 200))]
+    spark.createDataFrame(docs, DOC).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = {r.doc_id: r for r in order_minhash.edit_fingerprints(spark, str(tmp_path)).collect()}
+    assert all(0.15 < rows[i].near_edited < 1 for i, _ in docs), {i: r.near_edited for i, r in rows.items()}
+    assert all(rows[i].near_next < 0.1 for i, _ in docs), {i: r.near_next for i, r in rows.items()}
+
+
 def test_lattice_sums_over_all_segmentations():
     model = lattice.PieceModel.from_vocabulary(sentencepiece.model_file())
     library = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece.model_file())

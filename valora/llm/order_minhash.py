@@ -3,6 +3,9 @@
 Order MinHash: a text's k-mers of words are numbered by occurrence, so that repeats count. Hashing deals the numbered
 k-mers to slots; each slot keeps its smallest few, puts them back in text order and hashes them together. Two texts
 agree in a slot only if they share those k-mers in the same order.
+
+A text with few or very long words, such as a title or a text written without spaces, has too few k-mers of words to show
+an edit. It gets slots for its k-mers of characters as well.
 """
 
 from __future__ import annotations
@@ -14,8 +17,10 @@ from pyspark.sql import functions as F
 
 from .storage import read_table, shuffle_partitions
 
-#: Words in a k-mer, slots in a fingerprint (a power of two), and k-mers in a slot.
-WORDS, SLOTS, PICKED = 3, 32, 2
+#: Words or characters in a k-mer, slots for each kind of k-mer (a power of two), and k-mers in a slot.
+UNITS, SLOTS, PICKED = 3, 32, 2
+#: Texts of fewer words, or of more characters a word, get slots for characters too.
+FEW_WORDS, LONG_WORDS = 32, 16
 
 #: A bigint holds a hash in its upper bits and a word's position in its lower ones.
 _POSITION_BITS = 30
@@ -60,8 +65,11 @@ def _picked(items: Column) -> Column:
     return F.filter(items, lambda v, i: F.coalesce(_slot(F.get(items, i - PICKED).bitwiseXOR(v)) != 0, F.lit(True)))
 
 
-def _tuples(picked: Column) -> Column:
-    """For each slot with items: its number and the hash of its items in text order, as ten hexadecimal digits."""
+def _tuples(picked: Column, kind: Column) -> Column:
+    """For each slot with items: its number and the hash of its items in text order, as ten hexadecimal digits.
+
+    Slots of words (kind 0) are numbered from 0, slots of characters (kind 1) from ``SLOTS``.
+    """
 
     def entry(v: Column, i: Column) -> Column:
         others = [F.when(_slot(F.get(picked, i + n)) == _slot(v), F.get(picked, i + n)) for n in range(1, PICKED)]
@@ -69,23 +77,36 @@ def _tuples(picked: Column) -> Column:
         members = F.sort_array(F.transform(F.filter(F.array(v, *others), lambda x: x.isNotNull()), by_place))
         digits = F.lower(F.hex(F.xxhash64(F.transform(members, lambda m: m["hash"]))))
         first = (i == 0) | (_slot(F.get(picked, i - 1)) != _slot(v))
-        return F.when(first, F.concat(F.lpad(F.hex(_slot(v)), 2, "0"), F.lpad(F.right(digits, F.lit(8)), 8, "0")))
+        return F.when(first, F.concat(F.lpad(F.hex(_slot(v) + kind * SLOTS), 2, "0"), F.lpad(F.right(digits, F.lit(8)), 8, "0")))
 
     return F.filter(F.transform(picked, entry), lambda e: e.isNotNull())
 
 
+def _entries(units: Column, kind: Column) -> Column:
+    """A fingerprint's entries for the k-mers of hashed words or characters."""
+    kmers = F.transform(units, lambda x, i: _hash(F.xxhash64(x, *(F.get(units, i + n) for n in range(1, UNITS)))).bitwiseOR(i.cast("long")))
+    return let(F.sort_array(let(F.sort_array(kmers), _numbered)), lambda items: let(_picked(items), lambda p: _tuples(p, kind)))
+
+
 def signature(text: Column) -> Column:
     """The fingerprint's entries. Words end at white space; null texts are empty, and an empty text is one empty word."""
-    hashes = F.transform(F.split(F.coalesce(text, F.lit("")), r"\s+"), lambda w: F.xxhash64(w))
-    kmers = let(hashes, lambda h: F.transform(h, lambda x, i: _hash(
-        F.xxhash64(x, *(F.get(h, i + n) for n in range(1, WORDS)))).bitwiseOR(i.cast("long"))))
-    return let(F.sort_array(let(F.sort_array(kmers), _numbered)), lambda items: let(_picked(items), _tuples))
+    text = F.coalesce(text, F.lit(""))
+    hashes = lambda pattern: F.transform(F.split(text, pattern), lambda unit: F.xxhash64(unit))
+
+    def kinds(words: Column) -> Column:
+        sparse = (F.size(words) < FEW_WORDS) | (F.length(text) > LONG_WORDS * F.size(words))
+        return F.array(words, F.when(sparse, hashes("")).otherwise(F.array().cast("array<bigint>")))
+
+    return F.flatten(F.transform(let(hashes(r"\s+"), kinds), _entries))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The share of slots in which two fingerprints agree, of those that either fills."""
+    """The share of slots in which two fingerprints agree, of those that either fills: of words or characters, whichever is larger."""
     slots = lambda entries: F.transform(entries, lambda e: F.left(e, F.lit(2)))
-    return F.size(F.array_intersect(a, b)) / F.size(F.array_union(slots(a), slots(b)))
+    of_words = lambda entries: F.filter(entries, lambda e: e < f"{SLOTS:02X}")
+    of_characters = lambda entries: F.filter(entries, lambda e: e >= f"{SLOTS:02X}")
+    share = lambda a, b: F.try_divide(F.size(F.array_intersect(a, b)), F.size(F.array_union(slots(a), slots(b))))
+    return F.greatest(*(share(kind(a), kind(b)) for kind in (of_words, of_characters)))
 
 
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
