@@ -214,3 +214,14 @@ def test_license_notices_run_over_lines_in_close_text(spark):
     out = {r.doc_id: r.notices for r in licenses.find_licenses(table(spark, docs).coalesce(1)).collect()}
     assert [(n.line, n.label, n.containment) for n in out[1]] == [(2, "mit-notice", 1.0), (5, "mit-notice", 1.0)]
     assert all(not out[i] for i in out if i != 1)
+
+
+def test_rows_without_or_with_repeated_keys_count_one_by_one(spark):
+    a, b, c = (invented(i, 60) for i in (11, 12, 13))
+    docs = table(spark, [(1, a), (1, a), (None, b), (None, c), (5, c), (4, c), (None, ""), (7, None)])
+    kept = jaccard.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(str, kept.select("doc_id", "text").collect())) == sorted(
+        str(r) for r in spark.createDataFrame([(1, a), (None, b), (4, c), (None, ""), (7, None)], DOC).collect())
+    scored = lattice.score_documents(docs.withColumn("held_out", F.lit(False)), sentencepiece.model_file()).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens) for r in scored) == [(0, 1), (0, 61), (0, 61), (1, 61), (1, 61), (4, 61), (5, 61), (7, 1)]

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from .batches import WHITESPACE_WORDS, slices, split_words
 from .components import connected_components
-from .storage import read_table, stored
+from .storage import free_name, read_table, stored, with_row_keys
 
 #: Words in an n-gram, and the similarity of a link in percent.
 WORDS, PERCENT = 5, 75
@@ -36,7 +36,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Set sizes of one bin differ by up to this factor.
 _BIN = 1.05
 #: Slots of the bitmap that marks the documents to verify.
-_SLOTS = 1 << 25
+_SLOTS, _APART = 1 << 25, 1_000_003
 
 
 def shingle_sets(texts: pa.Array, words: int = WORDS) -> Iterator[np.ndarray]:
@@ -162,7 +162,8 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int)
     pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
                    .join(first("a"), "a").join(first("b"), "b").mapInArrow(near, "a long, b long, a_doc long, b_doc long"))
     # A bitmap of fixed size keeps most documents without a candidate pair out; the joins below drop the rest.
-    slot = lambda doc: F.pmod(doc, F.lit(_SLOTS)).cast("int")
+    # Row keys count from 0 in each partition, whose number is in the upper bits; the factor sets partitions apart.
+    slot = lambda doc: F.pmod(F.pmod(doc, F.lit(_SLOTS)) + F.pmod(F.shiftright(doc, 33), F.lit(_SLOTS)) * _APART, F.lit(_SLOTS)).cast("int")
     slots = pairs.select(F.explode(F.array(slot("a_doc"), slot("b_doc"))).alias("slot")).distinct().toArrow().column("slot").to_numpy()
     bitmap = np.zeros(_SLOTS, bool)
     bitmap[slots] = True
@@ -171,7 +172,8 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int)
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shared.value
         for part in slices(batches):
-            slot = part.column("doc_id").to_numpy() % _SLOTS
+            doc = part.column("doc_id").to_numpy()
+            slot = (doc % _SLOTS + (doc >> 33) % _SLOTS * _APART) % _SLOTS
             part = part.filter(pa.array((bits[slot >> 3] >> (slot & 7) & 1).astype(bool)))
             grams = pa.array([s.tobytes() for s in shingle_sets(part.column("text"))], pa.binary())
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), grams], ["doc_id", "grams"])
@@ -255,6 +257,13 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents without those that are similar to another one; of each group, the smallest ``doc_id`` stays."""
-    kept = similar_groups(docs).where("component_id = doc_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """The documents without those that are similar to another one; of each group, the smallest ``doc_id`` stays.
+
+    Rows count one by one: one of several equal rows stays, and rows without ``doc_id`` stay unless a similar one does.
+    """
+    key = free_name(docs, "row_key")
+    keyed = with_row_keys(docs, key)
+    groups = similar_groups(keyed.select(F.col(key).alias("doc_id"), "text")).select(F.col("doc_id").alias(key), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(key).alias("key")))
+    kept = groups.join(keyed.select(key, "doc_id"), key).groupBy("component_id").agg(first.alias("first")).select(F.col("first.key").alias(key))
+    return keyed.join(kept, key, "left_semi").select(docs.columns)

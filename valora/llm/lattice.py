@@ -24,7 +24,7 @@ from sentencepiece import SentencePieceProcessor
 from .batches import WHITESPACE_WORDS, code_points, ngram_codes, slices, split_words
 from .labels import fold
 from .sentencepiece import model_file
-from .storage import read_table, stored
+from .storage import read_table, stored, with_row_keys
 
 #: Documents with this remainder (modulo 7) are held out.
 HELD_OUT, FOLDS = 2, 7
@@ -163,10 +163,10 @@ def score_documents(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     Tokens are the lower-cased words and one end per text. Returns doc_id, held_out, n_tokens, n_known (tokens seen in
     training), train_tokens, base_score (log10-probability by word counts plus one) and score (by the piece model).
     Null and empty texts hold the end token alone. ``vocabulary`` is the content of a SentencePiece model file.
-    Rows without ``doc_id`` are left out; rows that repeat one must be equal, and are scored as one text in a row.
+    Each row is scored by itself, also without a ``doc_id`` or with one that another row has.
     """
     spark = docs.sparkSession
-    docs = docs.where(F.col("doc_id").isNotNull())
+    docs = with_row_keys(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "held_out", "text"), "key")
     counted = stored(word_counts(docs))
     documents = docs.where("not held_out").count()
     n, v = counted.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -191,7 +191,7 @@ def score_documents(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     common = spark.sparkContext.broadcast([top.column(c).to_numpy() for c in ("word", "n", "logp")])
     floor = np.log10(train_tokens + distinct + 1)
     end = (documents > 0, np.log10(documents + 1) - floor, float(mixed(documents, model.logp[-1])))
-    names = ["doc_id", "held_out", "word", "times", "tokens", "known", "base", "score"]
+    names = ["key", "doc_id", "held_out", "word", "times", "tokens", "known", "base", "score"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, counts, logp = common.value
@@ -205,26 +205,26 @@ def score_documents(docs: DataFrame, vocabulary: bytes) -> DataFrame:
             total = lambda values: np.bincount(text, values, minlength=size)
             pairs, times = np.unique(owner[~mine] * max(1, len(own)) + words.codes[~mine], return_counts=True)
             row, code = np.divmod(pairs, max(1, len(own)))
-            ids, held = part.column("doc_id"), part.column("held_out")
-            zero = np.zeros(len(pairs))
-            # One row sums up a text's common words and its end; its word is the text's key, so that no task gets them all.
+            keys, zero = part.column("key"), np.zeros(len(pairs))
+            # One row sums up a text's common words and its end; its word is the row's key, so that no task gets them all.
             yield pa.RecordBatch.from_arrays(
-                [ids, held, ids, pa.array(np.zeros(size, np.int64)), pa.array(words.counts() + 1),
+                [keys, part.column("doc_id"), part.column("held_out"), keys, pa.array(np.zeros(size, np.int64)), pa.array(words.counts() + 1),
                  pa.array(total((counts[place] > 0).astype(float)).astype(np.int64) + end[0]),
                  pa.array(total(np.log10(counts[place] + 1.0) - floor) + end[1]), pa.array(total(logp[place]) + end[2])], names)
             yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(row)), held.take(pa.array(row)), pa.array(own[code]), pa.array(times), pa.array(zero.astype(np.int64)),
+                [keys.take(pa.array(row)), pa.nulls(len(pairs), pa.int64()), pa.nulls(len(pairs), pa.bool_()), pa.array(own[code]), pa.array(times), pa.array(zero.astype(np.int64)),
                  pa.array(zero.astype(np.int64)), pa.array(zero), pa.array(zero)], names)
 
-    parts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "held_out", "text").mapInArrow(
-        read, "doc_id long, held_out boolean, word long, times long, tokens long, known long, base double, score double")
+    parts = docs.mapInArrow(
+        read, "key long, doc_id long, held_out boolean, word long, times long, tokens long, known long, base double, score double")
     joined = parts.join(weighed, "word", "left")
     count, times = F.coalesce("n", F.lit(0)), F.col("times")
-    return joined.groupBy("doc_id", "held_out").agg(
+    return joined.groupBy("key").agg(
+        F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"),
         F.sum("tokens").alias("n_tokens"), F.sum(F.col("known") + F.when(count > 0, times).otherwise(0)).alias("n_known"),
         F.lit(int(train_tokens)).cast("long").alias("train_tokens"),
         F.sum(F.col("base") + times * (F.log10(count + 1) - float(floor))).alias("base_score"),
-        F.sum(F.col("score") + times * F.coalesce("logp", F.lit(0.0))).alias("score"))
+        F.sum(F.col("score") + times * F.coalesce("logp", F.lit(0.0))).alias("score")).drop("key")
 
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,5 +27,18 @@ def stored(frame: DataFrame, partition_by: list[str] | None = None) -> DataFrame
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def free_name(frame: DataFrame, name: str) -> str:
+    """The name, with underscores before it until no column of the frame has it."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def with_row_keys(frame: DataFrame, name: str) -> DataFrame:
+    """Add a number of its own to each row. The rows are written with it, so that it is the same in every later read."""
+    return stored(frame.withColumn(name, F.monotonically_increasing_id()))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
