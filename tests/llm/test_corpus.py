@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from valora.llm import chat, decontamination, jaccard, lattice, licenses, line_dedup, order_minhash, quality, sentencepiece, toxicity
 
 DOC = "doc_id long, text string"
@@ -225,3 +226,14 @@ def test_rows_without_or_with_repeated_keys_count_one_by_one(spark):
         str(r) for r in spark.createDataFrame([(1, a), (None, b), (4, c), (None, ""), (7, None)], DOC).collect())
     scored = lattice.score_documents(docs.withColumn("held_out", F.lit(False)), sentencepiece.model_file()).collect()
     assert sorted((r.doc_id or 0, r.n_tokens) for r in scored) == [(0, 1), (0, 61), (0, 61), (1, 61), (1, 61), (4, 61), (5, 61), (7, 1)]
+
+
+def test_pipeline_stages_keep_extra_columns(spark, tmp_path):
+    names = ["score", "predicted", "deleted", "n_lines", "_starts", "_lengths", "n_words", "ranges", "items", "row_key", "ids", "n_ids", "exact"]
+    docs = spark.createDataFrame([(i, invented(i, 60)) for i in range(20)], DOC)
+    docs = docs.withColumns({n: F.concat(F.lit(n), F.col("doc_id").cast("string")) for n in names})
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([("a", invented(99, 20))], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for name, stage in corpus_pipeline.STAGES:
+        rows = stage(spark, docs, str(tmp_path)).collect()
+        assert len(rows) == 20 and all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names), name

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .batches import ALPHANUMERIC_WORDS, with_columns
-from .storage import read_table, stored
+from .storage import read_table, set_aside, stored
 
 #: Words in a window.
 WINDOW = 10
@@ -134,4 +134,5 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that hold no passage of the benchmark."""
-    return find_passages(docs, read_table(spark, folder, "benchmark")).where(F.size("items") == 0).select(docs.columns)
+    docs, own = set_aside(docs, ("n_words", "ranges", "items"))
+    return find_passages(docs, read_table(spark, folder, "benchmark")).where(F.size("items") == 0).select(own)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .batches import WHITESPACE_WORDS, slices, split_words, with_columns
-from .storage import read_table, stored
+from .storage import read_table, set_aside, stored
 
 #: Words that a repeated run holds at least.
 MIN_WORDS = 50
@@ -153,7 +153,8 @@ def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def delete_repeated_runs(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents without repeated passages; those that were copies as a whole go."""
+    docs, own = set_aside(docs, ("deleted", "n_lines", "_starts", "_lengths"))
     out = deduplicate_lines(docs).where("deleted = 0 or text != ''")
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(docs.columns)
+    return out.select(own)

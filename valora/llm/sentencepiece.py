@@ -17,11 +17,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
 from .batches import with_columns
-from .storage import read_table
+from .storage import free_name, read_table, set_aside
 
 #: The model in the folder of public tokenizers that TOKENIZER_DIR names.
 MODEL = "piece_bpe_32k.model"
@@ -236,5 +237,12 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tokenize_corpus(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents' keys, languages and sources with the ids of their texts."""
-    return encode_texts(docs, model_file(), keep=[c for c in docs.columns if c != "text"])
+    """The documents' other columns with the ids of their texts.
+
+    Where a document has a column of its own called ``ids``, ``n_ids`` or ``exact``, the new one begins with an underscore.
+    """
+    added = ("ids", "n_ids", "exact")
+    moved, own = set_aside(docs, added)
+    encoded = encode_texts(moved, model_file(), keep=[c for c in moved.columns if c != "text"])
+    return encoded.select(*(column for name, column in zip(docs.columns, own) if name != "text"),
+                          *(F.col(name).alias(free_name(docs, name)) for name in added))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -35,6 +35,15 @@ def free_name(frame: DataFrame, name: str) -> str:
     return name
 
 
+def set_aside(frame: DataFrame, names: tuple[str, ...]) -> tuple[DataFrame, list[Column]]:
+    """Rename the columns that have one of the names, so that an operator can add its own under these names.
+
+    Returns the frame, and for each of its columns the expression that gives it back under its old name.
+    """
+    moved = {c: free_name(frame, f"own_{c}") for c in frame.columns if c.lower() in names}
+    return frame.withColumnsRenamed(moved), [F.col(f"`{moved.get(c, c)}`").alias(c) for c in frame.columns]
+
+
 def with_row_keys(frame: DataFrame, name: str) -> DataFrame:
     """Add a number of its own to each row. The rows are written with it, so that it is the same in every later read."""
     return stored(frame.withColumn(name, F.monotonically_increasing_id()))

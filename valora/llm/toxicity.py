@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from .batches import code_points, ngram_codes, slices, with_columns
 from .labels import fold, labelled_sample
-from .storage import read_table, stored
+from .storage import read_table, set_aside, stored
 
 #: Lengths of the n-grams, in characters.
 ORDERS = (4, 5)
@@ -165,5 +165,6 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the classifier doesn't call toxic."""
+    docs, own = set_aside(docs, ("score", "predicted"))
     scored = score_toxicity(docs, fit_toxicity(docs, read_table(spark, folder, "labels")))
-    return scored.where("predicted = 0").select(docs.columns)
+    return scored.where("predicted = 0").select(own)
