@@ -30,7 +30,7 @@ from .storage import read_table
 DEFINITION = "byte_bpe_50k.json"
 
 _SLICE_BYTES = 4 << 20
-_OTHER, _LETTER, _NUMBER, _SPACE = range(4)
+OTHER, LETTER, NUMBER, SPACE = range(4)
 #: English endings that are words of their own.
 _ENDINGS = ("s", "t", "m", "d", "re", "ve", "ll")
 _NEVER = np.int32(np.iinfo(np.int32).max)
@@ -47,13 +47,13 @@ def character_classes() -> np.ndarray:
     """The class of every code point: letter, number, white space or other."""
     classes, everything = np.zeros(0x110000, np.uint8), "".join(map(chr, range(0x110000)))
     library = pre_tokenizers.ByteLevel(add_prefix_space=False)
-    for kind, pattern, before in ((_LETTER, r"\p{L}+", "a"), (_NUMBER, r"\p{N}+", "1"), (_SPACE, r"\s+", "")):
+    for kind, pattern, before in ((LETTER, r"\p{L}+", "a"), (NUMBER, r"\p{N}+", "1"), (SPACE, r"\s+", "")):
         for run in regex.finditer(pattern, everything):
             classes[run.start():run.end()] = kind
             for c in run.group() if before else "":
                 # Versions of Unicode differ in their newest characters; these are classed as the library does.
                 if unicodedata.category(c) == "Cn" and len(library.pre_tokenize_str(before + c)) > 1:
-                    classes[ord(c)] = _OTHER
+                    classes[ord(c)] = OTHER
     return classes
 
 
@@ -70,7 +70,7 @@ def word_starts(chars: np.ndarray, ends: np.ndarray, classes: np.ndarray) -> np.
     run = first[:-1].copy()
     run[1:] |= kind[1:] != kind[:-1]
     last = np.append(run[1:], True)
-    space = kind == _SPACE
+    space = kind == SPACE
     gap = space & last & ~first[1:]  # white space right before another run
     starts = run | gap
     joined = np.flatnonzero(gap & (chars == 32)) + 1
