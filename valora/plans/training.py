@@ -89,10 +89,8 @@ def early_stopping_curve(spark: SparkSession, folder: str, patience: int | None
     folded = d.split("train").withColumn("_fold", fold_of(M.KEY, 0, QUERY_BUDGET.nfold))
     fit_rows = folded.where("_fold != 0").select("label", "features")
     check_rows = folded.where("_fold = 0").select("label", "features")
-    booster = boosting.fit(fit_rows, HOLDOUT_PARAMS.with_(n_estimators=CURVE_ROUNDS), boosting.SQUARED)
-    curve = boosting.mape_curve(booster, check_rows)
-    best, last = boosting.best_round(curve, p)
-    rows = [(i + 1, float(curve[i]), i + 1 == best) for i in range(last)]
+    _, curve, best = boosting.fit_early_stopped(fit_rows, check_rows, HOLDOUT_PARAMS.with_(n_estimators=CURVE_ROUNDS), p)
+    rows = [(i + 1, float(curve[i]), i + 1 == best) for i in range(len(curve))]
     return spark.createDataFrame(rows, "round int, valid_mape double, is_best boolean")
 
 
@@ -101,7 +99,8 @@ def score_param_set(spark: SparkSession, folder: str) -> DataFrame:
     fit_rows = d.part("fit").select("label", "features")
     valid_rows = d.part("valid").select("label", "features")
     s = tuning.score_params(fit_rows, valid_rows, SCORED_PARAMS, boosting.SQUARED_LOG)
-    return spark.createDataFrame([(fit_rows.count(), valid_rows.count(), float(s))],
+    n_fit = boosting.trainable(fit_rows, boosting.SQUARED_LOG).count()
+    return spark.createDataFrame([(n_fit, valid_rows.count(), float(s))],
                                  "n_fit bigint, n_valid bigint, score double")
 
 
