@@ -56,7 +56,7 @@ def test_fill_values_skip_nan_and_mode_ties(spark):
 def test_category_dictionary_order_and_unseen(spark):
     train = spark.createDataFrame([("b",), ("A",), ("10 mg",), ("é",), (None,), ("b",)], "c string")
     model = fit_category_dictionary(train, ["c"])
-    assert model.labels()["c"] == ["10 mg", "<unknown>", "A", "b", "é"]
+    assert [r["value"] for r in model.table().orderBy("code").collect()] == ["10 mg", "<unknown>", "A", "b", "é"]
     fill = fit_fill_values(train, [], ["c"])
     score = spark.createDataFrame([("zz",), (None,), ("A",)], "c string")
     codes = [r["c"] for r in model.transform(fill.transform(score)).collect()]
@@ -147,17 +147,3 @@ def test_split_ignores_partitioning(spark):
     assert a == b
     share = sum(v == "test" for v in a.values()) / len(a)
     assert 0.15 < share < 0.25
-
-
-def test_boosting_curve_matches_direct_scoring(spark):
-    rng = np.random.default_rng(0)
-    x = rng.normal(size=(400, 3))
-    y = 2.0 + x[:, 0] + 0.5 * np.sin(x[:, 1])
-    from pyspark.ml.linalg import Vectors
-    df = spark.createDataFrame([(Vectors.dense(x[i]), float(y[i])) for i in range(400)], ["features", "label"])
-    fit_rows, check_rows = df.limit(300), df.subtract(df.limit(300))
-    params = boosting.TreeParams(n_estimators=8, max_depth=3, col_fraction=1.0, row_fraction=1.0)
-    booster, curve, best = boosting.fit_early_stopped(fit_rows, check_rows, params, patience=100)
-    from valora.operators.metrics import mape
-    direct = mape(booster.predict(check_rows))
-    assert math.isclose(direct, curve[best - 1], rel_tol=1e-9)

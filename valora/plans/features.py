@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from valora.functions.text import ascii_fold, normalize_ws, tokenize
 from valora.operators import encode, impute
 from valora.operators.featurize import featurizer_parts, text_vector_column
-from valora.operators.text_models import feature_prefix, tfidf_long
+from valora.operators.numbering import with_positions
+from valora.operators.text_models import feature_prefix
 from valora.plans import model as M
 from valora.plans.preparation import scoring_rows, training_rows
 from valora.plans.training import design
+from valora.session import ensure_checkpoint_dir
 from valora.sources.tables import read_table
 from valora.spec import CATEGORY_COLUMNS, NUMERIC_FEATURES, TEXT_COLUMNS
 
@@ -56,7 +58,7 @@ def guard_unseen_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_category_dictionary(spark: SparkSession, folder: str) -> DataFrame:
-    return encode.fit_category_dictionary(train_part(spark, folder), CATEGORY_COLUMNS).table(spark)
+    return encode.fit_category_dictionary(train_part(spark, folder), CATEGORY_COLUMNS).table()
 
 
 def encode_categories(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,53 +82,48 @@ def tokenize_text(spark: SparkSession, folder: str) -> DataFrame:
     return texts.withColumn("terms", tokenize(ascii_fold(F.col("raw"))))
 
 
-def _terms_long(rows: DataFrame) -> DataFrame:
-    """(column_name, row id, terms) of both text columns of ``rows``."""
-    parts = []
-    for c in TEXT_COLUMNS:
-        parts.append(rows.select(F.lit(c).alias("column_name"), F.col(c).alias("text")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("terms", tokenize(ascii_fold(F.col("text"))))
+def counted_texts(rows: DataFrame) -> DataFrame:
+    """Each distinct text of both text columns with its terms and its number of rows: column_name, text, n, terms.
+
+    Written once, as the joins behind the rows would otherwise run again for every use.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    texts = rows.select(*TEXT_COLUMNS).unpivot([], TEXT_COLUMNS, "column_name", "text")
+    texts = texts.groupBy("column_name", "text").agg(F.count("*").alias("n"))
+    return texts.withColumn("terms", tokenize(ascii_fold("text"))).checkpoint()
 
 
-def vocabulary_frame(rows: DataFrame) -> DataFrame:
-    """(column_name, term, term_index, df) over the rows; every row counts."""
-    docs = _terms_long(rows)
-    df = (docs.select("column_name", F.explode(F.array_distinct("terms")).alias("term"))
-          .groupBy("column_name", "term").agg(F.count(F.lit(1)).alias("df")))
-    # One window per text column, bounded by its vocabulary size.
-    w = Window.partitionBy("column_name").orderBy("term")
-    return df.withColumn("term_index", (F.row_number().over(w) - 1).cast("int")).select(
-        "column_name", "term", "term_index", "df")
+def document_frequencies(texts: DataFrame) -> DataFrame:
+    """(column_name, term, df) over counted texts; every row of a text counts."""
+    terms = texts.select("column_name", "n", F.explode(F.array_distinct("terms")).alias("term"))
+    return terms.groupBy("column_name", "term").agg(F.sum("n").alias("df"))
 
 
 def term_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
-    return vocabulary_frame(train_part(spark, folder))
+    counts = document_frequencies(counted_texts(train_part(spark, folder)))
+    return with_positions(counts, "column_name", "term", "term_index").select("column_name", "term", "term_index", "df")
 
 
 def tfidf_weights(spark: SparkSession, folder: str) -> DataFrame:
-    rows = train_part(spark, folder).select(*TEXT_COLUMNS)
-    n = rows.count()
-    vocab = vocabulary_frame(rows)
-    parts = []
-    for c in TEXT_COLUMNS:
-        v = vocab.where(F.col("column_name") == c).select("term", "df")
-        parts.append(tfidf_long(rows, c, v, n).select(F.lit(c).alias("column_name"), "text", "term", "weight"))
-    return parts[0].unionByName(parts[1])
+    texts = counted_texts(train_part(spark, folder))
+    rows = texts.groupBy("column_name").agg(F.sum("n").alias("rows"))
+    counts = texts.select("column_name", "text", F.explode("terms").alias("term")).groupBy("column_name", "text", "term").agg(F.count("*").alias("tf"))
+    idf = F.ln((F.lit(1.0) + F.col("rows")) / (F.lit(1.0) + F.col("df"))) + 1.0
+    raw = (counts.join(document_frequencies(texts), ["column_name", "term"]).join(F.broadcast(rows), "column_name")  # a row for each column
+           .select("column_name", "text", "term", (F.col("tf") * idf).alias("raw")))
+    length = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("column_name", "text")))
+    return raw.select("column_name", "text", "term", (F.col("raw") / length).alias("weight"))
 
 
 def top_terms_by_frequency(spark: SparkSession, folder: str, top: int = 20) -> DataFrame:
-    vocab = vocabulary_frame(train_part(spark, folder))
+    counts = document_frequencies(counted_texts(train_part(spark, folder)))
     w = Window.partitionBy("column_name").orderBy(F.desc("df"), "term")
-    return (vocab.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
+    return (counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
             .select("column_name", "rank", "term", "df"))
 
 
 def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
-    docs = _terms_long(train_part(spark, folder))
-    terms = docs.select("column_name", F.explode("terms").alias("term"))
+    terms = counted_texts(train_part(spark, folder)).select("column_name", F.explode("terms").alias("term"))
     return terms.groupBy("column_name").agg(F.approx_count_distinct("term", 0.01).cast("double").alias("approx_terms"))
 
 
