@@ -35,6 +35,8 @@ CASES = [
     (feed.registry_as_of, feed.REGISTRY_AS_OF_SQL),
     (feed.late_update_report, feed.LATE_UPDATES_SQL),
     (feed.price_change_audit, feed.PRICE_CHANGES_SQL),
+    (feed.drug_history, feed.DRUG_HISTORY_SQL),
+    (reports.comparable_prices, reports.COMPARABLE_PRICES_SQL),
     (reports.category_value_counts, reports.CATEGORY_VALUE_COUNTS_SQL),
     (reports.unseen_category_report, reports.UNSEEN_CATEGORIES_SQL),
     (reports.packaging_match_report, reports.PACKAGING_MATCH_SQL),

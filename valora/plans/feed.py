@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from valora.operators import registry as reg
 from valora.operators.dedupe import count_copies
+from valora.operators.history import drug_versions
 from valora.operators.reports import late_updates, price_changes
 from valora.operators.validate import with_update_checks
 from valora.plans.preparation import FACT_REASONS_SQL
@@ -69,6 +70,12 @@ def price_change_audit(spark: SparkSession, folder: str) -> DataFrame:
     return price_changes(facts, registry_lazy(spark, folder))
 
 
+def drug_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return every version of every drug, with the period in which it held."""
+    path = output_dir(spark, folder, "drug_history")
+    versions = drug_versions(read_table(spark, folder, "drugs_train"), read_table(spark, folder, "drug_updates"))
+    versions.write.mode("overwrite").parquet(path)
+    return spark.read.schema(versions.schema).parquet(path)
 
 
 # Reference queries (DuckDB) of the jobs above.
@@ -94,6 +101,18 @@ SELECT drug_id, description, pharmaceutical_companies, reimbursement_rate, marke
 FROM w WHERE op = 'upsert'
 UNION ALL
 SELECT f.*, CAST(NULL AS BIGINT) AS last_update_id FROM f WHERE drug_id NOT IN (SELECT drug_id FROM w)"""
+DRUG_HISTORY_SQL = """
+WITH u AS (SELECT DISTINCT ON (update_id) * FROM drug_updates WHERE op IN ('upsert', 'delete')),
+c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY drug_id, updated_at ORDER BY update_id DESC) AS rn FROM u) WHERE rn = 1),
+n AS (SELECT *, lead(updated_at) OVER (PARTITION BY drug_id ORDER BY updated_at) AS valid_to FROM c),
+f AS (SELECT DISTINCT * FROM drugs_train),
+s AS (SELECT drug_id, min(updated_at) AS valid_to FROM c GROUP BY drug_id)
+SELECT drug_id, updated_at AS valid_from, valid_to, update_id, description, pharmaceutical_companies, reimbursement_rate,
+       marketing_declaration_date, marketing_authorization_date, marketing_authorization_status, marketing_status,
+       approved_for_hospital_use, marketing_authorization_process, dosage_form, route_of_administration, price
+FROM n WHERE op = 'upsert'
+UNION ALL
+SELECT f.drug_id, NULL, s.valid_to, NULL, f.* EXCLUDE (drug_id) FROM f LEFT JOIN s ON f.drug_id = s.drug_id"""
 REGISTRY_SQL = _REGISTRY_SQL.format(cond="")
 REGISTRY_AS_OF_SQL = _REGISTRY_SQL.format(cond="AND arrived_at <= TIMESTAMP '2024-07-01 00:00:00'")
 LATE_UPDATES_SQL = """

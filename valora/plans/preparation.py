@@ -14,6 +14,7 @@ from valora.operators.dedupe import dedupe_packaging as _dedupe_packaging
 from valora.operators.dedupe import distinct_ingredients
 from valora.operators.joins import join_ingredients as _join_ingredients
 from valora.operators.joins import join_packaging
+from valora.operators.packaging import packaging_features
 from valora.operators.validate import with_fact_checks
 from valora.plans import sqlparts as _q
 from valora.session import output_dir
@@ -34,6 +35,13 @@ def _write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def derive_packaging_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return a packaging lookup that is read from the drugs' own descriptions."""
+    train, test = _tables(spark, folder, "drugs_train", "drugs_test")
+    features = packaging_features(train.select("description").unionByName(test.select("description")))
+    return _write_and_read(spark, features, output_dir(spark, folder, "derived_packaging"))
+
+
 def training_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Prepared labelled rows (lazy): inner joins to packaging and ingredients."""
     facts, packaging, ingredients = _tables(spark, folder, "drugs_train", "packaging", "ingredients")

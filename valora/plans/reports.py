@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valora.functions.text import normalize_ws
+from valora.operators import comparables
 from valora.operators import reports as rep
 from valora.operators.dedupe import dedupe_packaging, distinct_ingredients
+from valora.operators.drift import feature_drift
 from valora.operators.splits import is_test
-from valora.plans.preparation import training_rows
+from valora.plans.preparation import scoring_rows, training_rows
 from valora.plans import sqlparts as _q
 from valora.sources.tables import read_table
 from valora.spec import CATEGORY_COLUMNS, NUMERIC_FEATURES
@@ -23,6 +25,17 @@ def unseen_category_report(spark: SparkSession, folder: str) -> DataFrame:
     return rep.unseen_categories(read_table(spark, folder, "drugs_train"), read_table(spark, folder, "drugs_test"))
 
 
+def comparable_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Known prices of drugs like those to score, to check predictions against."""
+    drugs, priced, ingredients = (read_table(spark, folder, name) for name in ("drugs_test", "drugs_train", "ingredients"))
+    return comparables.comparable_prices(drugs, priced, ingredients)
+
+
+def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the features of the drugs to score are from those that models are trained on."""
+    return feature_drift(training_rows(spark, folder), scoring_rows(spark, folder), NUMERIC_FEATURES, CATEGORY_COLUMNS)
+
+
 def packaging_match_report(spark: SparkSession, folder: str) -> DataFrame:
     lookup = dedupe_packaging(read_table(spark, folder, "packaging"))
     parts = [rep.packaging_match(read_table(spark, folder, name), lookup, name)
@@ -164,3 +177,11 @@ UNION ALL SELECT 'with_description', 2, count(*), count(DISTINCT drug_id) FROM n
 UNION ALL SELECT 'packaging_join', 3, count(*), count(DISTINCT drug_id) FROM pj
 UNION ALL SELECT 'ingredient_join', 4, count(*), count(DISTINCT drug_id) FROM ij
 UNION ALL SELECT 'positive_price', 5, count(*), count(DISTINCT drug_id) FROM ij WHERE price > 0"""
+COMPARABLE_PRICES_SQL = f"""
+WITH s AS (SELECT drug_id, list_sort(list(DISTINCT {_q.norm('active_ingredient')})) AS names FROM ingredients
+           WHERE active_ingredient IS NOT NULL AND drug_id IS NOT NULL GROUP BY drug_id),
+k AS (SELECT DISTINCT drug_id, dosage_form, price, names FROM drugs_train JOIN s USING (drug_id) WHERE price > 0),
+d AS (SELECT DISTINCT drug_id, dosage_form, names FROM drugs_test LEFT JOIN s USING (drug_id))
+SELECT d.drug_id, count(k.price) AS n_comparable, min(k.price) AS lowest_price, median(k.price) AS median_price,
+       max(k.price) AS highest_price
+FROM d LEFT JOIN k ON d.names = k.names AND d.dosage_form = k.dosage_form GROUP BY d.drug_id"""
