@@ -37,6 +37,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BIN = 1.05
 #: Slots of the bitmap that marks the documents to verify.
 _SLOTS, _APART = 1 << 25, 1_000_003
+_SLICE_BYTES = 4 << 20
 
 
 def shingle_sets(texts: pa.Array, words: int = WORDS) -> Iterator[np.ndarray]:
@@ -86,7 +87,7 @@ def _describe(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, seen = ["doc_id", "node", "size", "bits", "gram", "n"], Counter()
-        for part in slices(batches):
+        for part in slices(batches, limit=_SLICE_BYTES):
             sets = list(shingle_sets(part.column("text")))
             grams, counts = np.unique(np.concatenate(sets), return_counts=True)
             often = counts > 1
@@ -113,7 +114,7 @@ def _prefixes(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
         known, done = shared.value, set()
         order = np.argsort(known)
         ranked, rank = known[order], (order + 1).astype(np.int32)
-        for part in slices(batches):
+        for part in slices(batches, limit=_SLICE_BYTES):
             grams, nodes, sizes = [np.zeros(0, np.uint64)], [], []
             for own in shingle_sets(part.column("text")):
                 node, n = _node(own), len(own)
@@ -171,32 +172,21 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shared.value
-        for part in slices(batches):
+        for part in slices(batches, limit=_SLICE_BYTES):
             doc = part.column("doc_id").to_numpy()
             slot = (doc % _SLOTS + (doc >> 33) % _SLOTS * _APART) % _SLOTS
             part = part.filter(pa.array((bits[slot >> 3] >> (slot & 7) & 1).astype(bool)))
-            grams = pa.array([s.tobytes() for s in shingle_sets(part.column("text"))], pa.binary())
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), grams], ["doc_id", "grams"])
+            own = [s.view(np.int64) for s in shingle_sets(part.column("text"))]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([int((s < 0).sum()) for s in own], pa.int32()),
+                                              pa.array(own, pa.list_(pa.int64()))], ["doc_id", "low", "grams"])
 
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in batches:
-            keep = []
-            for x, y in zip(part.column("x"), part.column("y")):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                need = percent * (len(x) + len(y)) / (100 + percent) - 1e-9
-                i = len(x) // 2  # suffix filter: what lies on either side of a middle element bounds the overlap
-                j = int(np.searchsorted(y, x[i]))
-                if min(i, j) + min(len(x) - i, len(y) - j) < need:
-                    keep.append(False)
-                    continue
-                both = np.sort(np.concatenate((x, y)), kind="stable")
-                keep.append(int((both[1:] == both[:-1]).sum()) >= need)
-            yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    found = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(sets, "doc_id long, grams binary"))
-    side = lambda doc, grams: found.select(F.col("doc_id").alias(doc), F.col("grams").alias(grams))
-    return stored(pairs.join(side("a_doc", "x"), "a_doc").join(side("b_doc", "y"), "b_doc").select("a", "b", "x", "y")
-                  .mapInArrow(similar, "a long, b long"))
+    found = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(sets, "doc_id long, low int, grams array<long>"))
+    side = lambda end: found.select(F.col("doc_id").alias(f"{end}_doc"), F.col("low").alias(f"{end}_low"), F.col("grams").alias(end))
+    n, m = F.size("x"), F.size("y")
+    # Suffix filter: what lies on either side of a value in the middle bounds the overlap.
+    most = F.least("x_low", "y_low") + F.least(n - F.col("x_low"), m - F.col("y_low"))
+    pairs = pairs.withColumnsRenamed({"a_doc": "x_doc", "b_doc": "y_doc"}).join(side("x"), "x_doc").join(side("y"), "y_doc")
+    return stored(pairs.where(most >= _needed(n, m, percent)).where(F.size(F.array_intersect("x", "y")) >= _needed(n, m, percent)).select("a", "b"))
 
 
 def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -229,7 +219,9 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     placed = rows.join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = placed.withColumn("main", F.first("component").over(by_gram.orderBy("place", "size", "node")))
     placed = placed.withColumn("split", F.min("component").over(by_gram) != F.max("component").over(by_gram)).where("split")
-    placed = stored(placed.select("gram", "node", "size", "place", "component", "main"))
+    # Nodes that share the gram before, too, meet there already.
+    before = F.lag("gram").over(Window.partitionBy("node").orderBy("place"))
+    placed = stored(placed.select("gram", "node", "size", "place", "component", "main", before.alias("before")))
     size_bin = lambda size: F.floor(F.log(size) / F.log(F.lit(_BIN)))
     # A partner shares what comes from this place on at most; that bounds its size.
     most = F.least(F.col("size") * 100 / percent, (F.col("size") - F.col("place")) * (100 + percent) / percent - F.col("size"))
@@ -237,10 +229,11 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     others = (placed.where("component != main").where(most >= least - 1e-6)
               .withColumn("bin", F.explode(F.sequence(size_bin(least - 1e-6), size_bin(most + 1e-6)))))
     left = others.select("gram", "bin", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("place").alias("a_place"),
-                         F.col("component").alias("a_component"))
+                         F.col("component").alias("a_component"), F.col("before").alias("a_before"))
     right = placed.select("gram", size_bin(F.col("size")).alias("bin"), F.col("node").alias("b"), F.col("size").alias("b_size"),
-                          F.col("place").alias("b_place"), F.col("component").alias("b_component"))
-    crossing = left.join(right, ["gram", "bin"]).where("a_component != b_component").where(_may_link("a_", "b_", percent))
+                          F.col("place").alias("b_place"), F.col("component").alias("b_component"), F.col("before").alias("b_before"))
+    first_met = F.coalesce(F.col("a_before") != F.col("b_before"), F.lit(True))
+    crossing = left.join(right, ["gram", "bin"]).where("a_component != b_component").where(first_met & _may_link("a_", "b_", percent))
     links = links.unionByName(_verified(crossing, nodes, docs, percent))
 
     first = lambda end: nodes.select(F.col("node").alias(end), F.col("doc_id").alias(f"{end}_doc"))
