@@ -1,8 +1,9 @@
-"""Histories, derived packaging, comparable prices and feature drift."""
+"""Histories and the registry, derived packaging, comparable prices and feature drift."""
 
 import datetime as dt
 import math
 import re
+import tempfile
 import unicodedata
 from collections import Counter, defaultdict
 
@@ -10,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from valora.operators import registry as reg
 from valora.operators.comparables import comparable_prices
 from valora.operators.drift import feature_drift
 from valora.operators.history import drug_versions
@@ -17,6 +19,9 @@ from valora.operators.numbering import with_running_total
 from valora.operators.packaging import packaging_features
 from valora.plans import feed, preparation, reports
 from valora.plans.preparation import scoring_rows, training_rows
+from valora.sources import versioned
+from valora.sources.registry import append_changes, ensure_registry, registry_state
+from valora.sources.tables import read_table
 from valora.spec import CATEGORY_COLUMNS, FACT_COLUMNS, NUMERIC_FEATURES, UNITS
 
 TYPES = {c: "double" if c == "price" else "string" for c in FACT_COLUMNS}
@@ -114,3 +119,14 @@ def test_drift_of_all_features(spark, small):
         share = lambda side, b: max(side.get(b, 0), 0.0001)
         wanted[c] = sum((share(q, b) - share(p, b)) * math.log(share(q, b) / share(p, b)) for b in {*p, *q})
     assert {r["feature"]: r["psi"] for r in reports.feature_drift_report(spark, small).collect()} == pytest.approx(wanted)
+
+
+def test_the_registry_is_compacted_as_changes_pile_up(spark, small):
+    facts, updates = read_table(spark, small, "drugs_train"), read_table(spark, small, "drug_updates")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/registry"
+    ensure_registry(spark, facts, root)
+    for part in range(5):
+        append_changes(updates.where(F.col("update_id") % 5 == part).coalesce(1), root, compact_at=2)
+    assert versioned.latest_version(spark, root) >= 2
+    found, wanted = reg.visible(registry_state(spark, root)), reg.apply_updates(facts, updates)
+    assert found.exceptAll(wanted).isEmpty() and wanted.exceptAll(found).isEmpty()

@@ -34,8 +34,9 @@ ROUNDTRIP_BUDGET = tuning.Budget(random_trials=2, guided_trials=1, nfold=2)
 QUERY_CONFIG = M.TrainConfig(budget=QUERY_BUDGET)
 
 # The fixed parameter sets of the single-fit jobs.
+# 32 bins, as 256 take nearly twice as long over the 1,200 or so text components.
 HOLDOUT_PARAMS = boosting.TreeParams(n_estimators=100, max_depth=6, learning_rate=0.15,
-                                     col_fraction=0.85, row_fraction=0.85, seed=120)
+                                     col_fraction=0.85, row_fraction=0.85, seed=120, max_bins=32)
 SCORED_PARAMS = boosting.TreeParams(n_estimators=400, max_depth=6, learning_rate=0.15,
                                     col_fraction=0.85, row_fraction=1.0, min_child_weight=0.6, seed=120)
 CURVE_ROUNDS = 500

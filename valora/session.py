@@ -40,10 +40,17 @@ def output_dir(spark: SparkSession, data_folder: str, *parts: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Apply a configured ``spark.checkpoint.dir`` to the context (long tree fits checkpoint there)."""
+    """Apply a configured ``spark.checkpoint.dir`` to the context, where fits and sorted tables are kept between steps.
+
+    Without it, a local session uses a folder beside its other outputs; a cluster must name one that all executors share.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is not None:
+        return
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured and spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
+    if not configured and not context.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(configured or os.path.join(shared_dir(spark), "checkpoints"))
 
 
 def local_session(app: str = "valora", cores: int = 8, checkpoint_dir: str | None = None,
