@@ -62,8 +62,8 @@ _FOLD = None
 def ascii_fold(c: Column | str) -> Column:
     """Lowercase, NFKD-decompose and drop non-ASCII code points; NULL becomes ''.
 
-    Spark has no Unicode normalization function, so this is the one Arrow
-    (vectorized) Python UDF of the package.
+    Spark has no Unicode normalization function, so this is an Arrow
+    (vectorized) Python UDF.
     """
     global _FOLD
     if _FOLD is None:

@@ -7,16 +7,13 @@ DuckDB and compare with the Spark jobs.
 
 from __future__ import annotations
 
+from valora.spec import CATEGORY_COLUMNS, PACKAGING_FEATURES
+
 # Python's white space: \s, \x0B, U+001C..U+001F, U+0085 and Unicode separators.
 WS = r"[\s\x0B\x1C-\x1F\x85\p{Z}]"
 
-PACKAGING_COLS = ", ".join(
-    [f"label_{u}" for u in "plaquette ampoule flacon tube stylo seringue pilulier sachet comprime gelule film poche capsule".split()]
-    + [f"count_{u}" for u in "plaquette ampoule flacon tube stylo seringue pilulier sachet comprime gelule film poche capsule".split()]
-    + ["count_ml"]
-)
-CATEGORY_COLS = ("marketing_authorization_status, marketing_status, approved_for_hospital_use, "
-                 "marketing_authorization_process, dosage_form, route_of_administration")
+PACKAGING_COLS = ", ".join(PACKAGING_FEATURES)
+CATEGORY_COLS = ", ".join(CATEGORY_COLUMNS)
 
 
 def norm(x: str) -> str:
