@@ -70,6 +70,28 @@ def test_benchmark_passages(spark, block):
     assert decontamination.find_passages(table(spark, docs), benchmark.limit(0)).where(F.size("items") > 0).count() == 0
 
 
+@pytest.mark.parametrize("window", [10, 3, 1])
+def test_benchmark_windows_equal_brute_force(spark, window):
+    # Made-up texts of four words, so that windows overlap, repeat and share their beginnings.
+    r = random.Random(window)
+    text = lambda n: " ".join(r.choice(["a", "b", "ç", "D"]) for _ in range(n))
+    items = {f"i{n}": text(r.randint(0, 3 * window)) for n in range(25)}
+    docs = [(n, text(r.randint(0, 40)) + (" x " + items[f"i{n % 25}"] + ", " + text(5) if n % 3 else "")) for n in range(150)]
+    benchmark = spark.createDataFrame(list(items.items()), "item_id string, text string")
+    got = {row.doc_id: row for row in decontamination.find_passages(table(spark, docs).coalesce(2), benchmark, window).collect()}
+    for i, doc in docs:
+        own, hit, of = re.findall(r"\w+", doc.lower()), set(), set()
+        for item, of_item in items.items():
+            w = of_item.lower().split()
+            size = min(window, len(w))
+            wanted = {tuple(w[k:k + size]) for k in range(len(w) - size + 1)} if w else set()
+            for k in range(len(own) - size + 1):
+                if tuple(own[k:k + size]) in wanted:
+                    hit |= set(range(k, k + size))
+                    of.add(item)
+        assert {k for x in got[i].ranges for k in range(x.first, x.last + 1)} == hit and got[i]["items"] == sorted(of)
+
+
 def labelled(spark, mark):
     docs = [(i, invented(i) + (mark if i % 2 else "")) for i in range(240)]
     labels = spark.createDataFrame([(i, i % 2, i % 2) for i, _ in docs], "doc_id long, toxic int, quality int")
@@ -111,6 +133,13 @@ def test_repeated_line_runs(spark):
     assert line_dedup.deduplicate_lines(table(spark, docs).limit(0)).count() == 0
 
 
+def test_a_run_that_overlaps_itself_keeps_its_first_copy(spark):
+    line = invented(4, 10)
+    docs = [(1, "\n".join([line] * 12)), (2, "\n".join(["x", *[line] * 5, "y"])), (3, "\n".join([line] * 4))]
+    out = {r.doc_id: r.text for r in line_dedup.deduplicate_lines(table(spark, docs)).collect()}
+    assert out == {1: "\n".join([line] * 5), 2: "x\ny", 3: docs[2][1]}
+
+
 def test_sentencepiece_equals_the_library(spark):
     model = sentencepiece.model_file()
     library = sentencepiece.SentencePieceProcessor(model_proto=model)

@@ -1,22 +1,24 @@
 """Find passages of benchmark questions and answers in documents.
 
-An Aho-Corasick automaton holds every window of the benchmark's normalised words; each document is read through it
-once. Matches are reported as word ranges and as character offsets in the original text.
+Questions and answers are cut into pieces of a few words, and one Aho-Corasick automaton, whose symbols are words, finds
+these pieces in each document in one pass. A piece that is found is extended to both sides as far as document and
+benchmark agree; it counts if a whole window fits. Matches are reported as word ranges and as character offsets in the
+original text.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .batches import ALPHANUMERIC_WORDS, with_columns
+from .batches import ALPHANUMERIC_WORDS, Words, split_words, with_columns
 from .storage import read_table, set_aside, stored
 
 #: Words in a window.
@@ -24,34 +26,13 @@ WINDOW = 10
 #: Bytes of benchmark text in one automaton; a larger benchmark takes several passes.
 AUTOMATON_BYTES = 16 << 20
 
+#: Matches that are extended at a time.
+_BLOCK = 1 << 19
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
 _RANGE = pa.struct([("first", pa.int32()), ("last", pa.int32()), ("start", pa.int32()), ("end", pa.int32())])
 _FIELDS = "n_words long, ranges array<struct<first:int,last:int,start:int,end:int>>, items array<string>"
 
 
-def _words(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "replace").translate(ALPHANUMERIC_WORDS).split()
-
-
-def windows(text: str | None, size: int = WINDOW) -> Iterator[str]:
-    """The automaton's patterns for one item: each run of ``size`` words, or all words of a shorter item."""
-    words = _words(text)
-    for i in range(max(1, len(words) - size + 1) if words else 0):
-        yield f" {b' '.join(words[i:i + size]).decode('latin-1')} "
-
-
-def _automaton(items: list[tuple[str, str]], size: int) -> ahocorasick.Automaton:
-    owners = defaultdict(set)
-    for item, text in items:
-        for window in windows(text, size):
-            owners[window].add(item)
-    automaton = ahocorasick.Automaton()
-    for window, of in owners.items():
-        automaton.add_word(window, (window.count(" ") - 1, sorted(of)))
-    automaton.make_automaton()
-    return automaton
-
-
 def _merged(ranges: list[dict]) -> list[dict]:
     out: list[dict] = []
     for r in sorted(ranges, key=lambda r: (r["first"], r["last"])):
@@ -63,18 +44,86 @@ def _merged(ranges: list[dict]) -> list[dict]:
     return out
 
 
-def _scan(automaton: ahocorasick.Automaton, text: str | None) -> tuple[int, list[dict], set[str]]:
-    words = _words(text)
-    line = b" " + b" ".join(words) + b" "
-    matches = list(automaton.iter(line.decode("latin-1"))) if words and len(automaton) else []
-    if not matches:
-        return len(words), [], set()
-    gaps = np.flatnonzero(np.frombuffer(line, np.uint8) == 32)
-    lasts = np.searchsorted(gaps, [end for end, _ in matches]) - 1
-    places = [m.span() for m in _WORD.finditer(text)]
-    found = {(int(last) - n + 1, int(last)) for last, (_, (n, _)) in zip(lasts, matches)}
-    ranges = [{"first": a, "last": b, "start": places[a][0], "end": places[b][1]} for a, b in found]
-    return len(words), _merged(ranges), {item for _, (_, of) in matches for item in of}
+def _sequence(split: Words, codes: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
+    """All texts' words in one array, with a gap before, between and after them; and where each text begins."""
+    out = np.full(len(codes) + len(split.offsets), gap, np.int64)
+    out[np.arange(len(codes)) + split.owners() + 1] = codes
+    return out, split.offsets[:-1] + np.arange(1, len(split.offsets))
+
+
+def _agree(a: np.ndarray, at: np.ndarray, b: np.ndarray, place: np.ndarray, steps: range) -> np.ndarray:
+    """For how many steps in a row the words at these distances from ``at`` and ``place`` are equal."""
+    same, n = np.ones(len(at), bool), np.zeros(len(at), np.int64)
+    for step in steps:
+        same &= a.take(at + step, mode="clip") == b.take(place + step, mode="clip")
+        n += same
+    return n
+
+
+class Passages:
+    """The benchmark's words, and an automaton that finds pieces of them.
+
+    Pieces are half a window long and lie end to end, so that every window holds one; an item that is shorter than a
+    window is one piece. This takes a tenth of the patterns that all windows would.
+    """
+
+    def __init__(self, items: list[tuple[str, str]], window: int):
+        split = split_words(pa.array([text for _, text in items], pa.large_string()), ALPHANUMERIC_WORDS)
+        self.ids, self.vocabulary, lengths = [item for item, _ in items], split.vocabulary, split.counts()
+        self.words, begin = _sequence(split, split.codes, len(self.vocabulary) + 1)
+        self.item, self.needed = np.repeat(np.arange(len(items)), lengths + 1), np.minimum(lengths, window)
+        half = (window + 1) // 2
+        self.reach = window - half
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
+        pieces, ends, sizes = [], [], []
+        for first, length in zip(begin.tolist(), lengths.tolist()):
+            size = half if length >= window else length
+            for start in range(first, first + length - size + 1, size) if length else ():
+                words = tuple(self.words[start:start + size].tolist())
+                piece = self.automaton.get(words, -1)
+                if piece < 0:
+                    piece = len(sizes)
+                    self.automaton.add_word(words, piece)
+                    sizes.append(size)
+                pieces.append(piece)
+                ends.append(start + size - 1)
+        self.automaton.make_automaton()
+        order = np.argsort(np.array(pieces, np.int64), kind="stable")
+        self.ends, self.sizes = np.array(ends, np.int64)[order], np.array(sizes, np.int64)
+        self.starts = np.r_[0, np.cumsum(np.bincount(np.array(pieces, np.int64), minlength=len(sizes)))]
+
+    def _hits(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """First word, last word and item of each stretch of the sequence that holds a window."""
+        found = np.array(list(self.automaton.iter(tuple(text.tolist()))), np.int64).reshape(-1, 2)
+        times = np.diff(self.starts)[found[:, 1]]
+        block = np.cumsum(times) // _BLOCK
+        for part in np.split(np.arange(len(found)), np.flatnonzero(np.diff(block)) + 1):
+            n = times[part]
+            end, piece = np.repeat(found[part], n, axis=0).T
+            place = self.ends[self.starts[piece] + np.arange(len(piece)) - np.repeat(np.cumsum(n) - n, n)]
+            size, item = self.sizes[piece], self.item[place - 1]
+            after = _agree(text, end, self.words, place, range(1, self.reach + 1))
+            before = _agree(text, end - size, self.words, place - size, range(0, -self.reach, -1))
+            whole = before + size + after >= self.needed[item]
+            yield (end - size + 1 - before)[whole], (end + after)[whole], item[whole]
+
+    def scan(self, texts: pa.Array) -> list[tuple[int, list[dict], set[str]]]:
+        """For each text: its number of words, the ranges of words that lie in windows, and the items that these are from."""
+        split = split_words(texts, ALPHANUMERIC_WORDS)
+        out = [(n, [], set()) for n in split.counts().tolist()]
+        if not len(self.sizes) or not len(split.codes):
+            return out
+        known = pc.fill_null(pc.index_in(split.vocabulary, self.vocabulary), len(self.vocabulary)).to_numpy(zero_copy_only=False)
+        text, begin = _sequence(split, known[split.codes], len(self.vocabulary))
+        places: dict[int, list[tuple[int, int]]] = {}
+        for first, last, item in self._hits(text):
+            row = np.searchsorted(begin, first, "right") - 1
+            for i, of in np.unique(np.stack([row, item], 1), axis=0).tolist():
+                out[i][2].add(self.ids[of])
+            for i, a, b in np.unique(np.stack([row, first - begin[row], last - begin[row]], 1), axis=0).tolist():
+                at = places.get(i) or places.setdefault(i, [m.span() for m in _WORD.finditer(texts[i].as_py())])
+                out[i][1].append({"first": a, "last": b, "start": at[a][0], "end": at[b][1]})
+        return [(n, _merged(ranges), items) for n, ranges, items in out]
 
 
 def _blocks(benchmark: DataFrame, limit: int) -> Iterator[list[tuple[str, str]]]:
@@ -105,10 +154,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, k
         shared, first = spark.sparkContext.broadcast(block), found is None
 
         def start(shared=shared, first=first):
-            automaton = _automaton(shared.value, window)
+            passages = Passages(shared.value, window)
 
             def work(part: pa.RecordBatch) -> list[pa.Array]:
-                scans = [_scan(automaton, text.as_py()) for text in part.column("text")]
+                scans = passages.scan(part.column("text"))
                 if not first:  # add to what earlier blocks of the benchmark have found
                     scans = [(n, _merged(r + old), of | set(items)) for (n, r, of), old, items in
                              zip(scans, part.column("ranges").to_pylist(), part.column("items").to_pylist())]

@@ -91,7 +91,7 @@ def suffix_ranks(lines: DataFrame, longest: int) -> DataFrame:
 
 
 def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Runs of lines (doc_id, start, length) that occur earlier, in the order of doc_id and line."""
+    """Runs of lines (doc_id, start, length) that occur earlier, in the order of doc_id and line, without overlapping their first copy."""
     lines = stored(_lines(docs.where(F.col("doc_id").isNotNull()), min_words))
     longest = lines.agg(F.greatest(F.max("ahead"), F.max("behind"))).first()[0] or 0
     ranks = suffix_ranks(lines, longest)
@@ -105,8 +105,9 @@ def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     named = stored(runs.join(at("start", "head"), ["doc_id", "start", "level"]).join(at("last", "tail"), ["doc_id", "last", "level"])
                    .select("doc_id", "start", "length", "head", "tail"))
     first = named.groupBy("length", "head", "tail").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return (named.join(first, ["length", "head", "tail"]).where(F.struct("doc_id", "start") > F.col("first"))
-            .select("doc_id", "start", "length"))
+    # A run may overlap its own copy, as in a text that repeats one line; what overlaps the first copy belongs to it.
+    later = (F.col("doc_id") > F.col("first.doc_id")) | ((F.col("doc_id") == F.col("first.doc_id")) & (F.col("start") >= F.col("first.start") + F.col("length")))
+    return named.join(first, ["length", "head", "tail"]).where(later).select("doc_id", "start", "length")
 
 
 def delete_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
