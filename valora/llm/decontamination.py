@@ -1,6 +1,6 @@
 """Find passages of benchmark questions and answers in documents.
 
-Questions and answers are cut into pieces of a few words, and one Aho-Corasick automaton, whose symbols are words, finds
+Questions and answers are cut into pieces of a few words, and one Aho-Corasick automaton, that reads whole words, finds
 these pieces in each document in one pass. A piece that is found is extended to both sides as far as document and
 benchmark agree; it counts if a whole window fits. Matches are reported as word ranges and as character offsets in the
 original text.
@@ -9,7 +9,8 @@ original text.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -51,6 +52,15 @@ def _sequence(split: Words, codes: np.ndarray, gap: int) -> tuple[np.ndarray, np
     return out, split.offsets[:-1] + np.arange(1, len(split.offsets))
 
 
+def _letters(words: np.ndarray, base: int) -> str:
+    """Three letters for each word number below ``base`` cubed, so that no node of an automaton has many children.
+
+    First, second and third letters are different ones; matches therefore begin and end with words.
+    """
+    digits = np.stack([words // base ** 2, base + words // base % base, 2 * base + words % base], 1) + 1
+    return digits.astype("<u4").tobytes().decode("utf-32-le")
+
+
 def _agree(a: np.ndarray, at: np.ndarray, b: np.ndarray, place: np.ndarray, steps: range) -> np.ndarray:
     """For how many steps in a row the words at these distances from ``at`` and ``place`` are equal."""
     same, n = np.ones(len(at), bool), np.zeros(len(at), np.int64)
@@ -67,19 +77,20 @@ class Passages:
     window is one piece. This takes a tenth of the patterns that all windows would.
     """
 
-    def __init__(self, items: list[tuple[str, str]], window: int):
+    def __init__(self, items: Sequence[tuple[str, str]], window: int):
         split = split_words(pa.array([text for _, text in items], pa.large_string()), ALPHANUMERIC_WORDS)
         self.ids, self.vocabulary, lengths = [item for item, _ in items], split.vocabulary, split.counts()
         self.words, begin = _sequence(split, split.codes, len(self.vocabulary) + 1)
         self.item, self.needed = np.repeat(np.arange(len(items)), lengths + 1), np.minimum(lengths, window)
         half = (window + 1) // 2
         self.reach = window - half
-        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
+        self.base = int((len(self.vocabulary) + 2) ** (1 / 3)) + 1
+        self.automaton, letters = ahocorasick.Automaton(ahocorasick.STORE_INTS), _letters(self.words, self.base)
         pieces, ends, sizes = [], [], []
         for first, length in zip(begin.tolist(), lengths.tolist()):
             size = half if length >= window else length
             for start in range(first, first + length - size + 1, size) if length else ():
-                words = tuple(self.words[start:start + size].tolist())
+                words = letters[3 * start:3 * (start + size)]
                 piece = self.automaton.get(words, -1)
                 if piece < 0:
                     piece = len(sizes)
@@ -94,7 +105,7 @@ class Passages:
 
     def _hits(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """First word, last word and item of each stretch of the sequence that holds a window."""
-        found = np.array(list(self.automaton.iter(tuple(text.tolist()))), np.int64).reshape(-1, 2)
+        found = np.array(list(self.automaton.iter(_letters(text, self.base))), np.int64).reshape(-1, 2) // (3, 1)
         times = np.diff(self.starts)[found[:, 1]]
         block = np.cumsum(times) // _BLOCK
         for part in np.split(np.arange(len(found)), np.flatnonzero(np.diff(block)) + 1):
@@ -126,16 +137,22 @@ class Passages:
         return [(n, _merged(ranges), items) for n, ranges, items in out]
 
 
-def _blocks(benchmark: DataFrame, limit: int) -> Iterator[list[tuple[str, str]]]:
+@lru_cache(maxsize=1)
+def _compiled(items: tuple[tuple[str, str], ...], window: int) -> Passages:
+    """The benchmark's passages, built once in each Python worker."""
+    return Passages(items, window)
+
+
+def _blocks(benchmark: DataFrame, limit: int) -> Iterator[tuple[tuple[str, str], ...]]:
     block, size = [], 0
     for item, text in benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), "text").toLocalIterator():
         if text:
             if block and size + len(text) > limit:
-                yield block
+                yield tuple(block)
                 block, size = [], 0
             block.append((item, text))
             size += len(text)
-    yield block
+    yield tuple(block)
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, keep: list[str] | None = None,
@@ -154,7 +171,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, k
         shared, first = spark.sparkContext.broadcast(block), found is None
 
         def start(shared=shared, first=first):
-            passages = Passages(shared.value, window)
+            passages = _compiled(shared.value, window)
 
             def work(part: pa.RecordBatch) -> list[pa.Array]:
                 scans = passages.scan(part.column("text"))
