@@ -33,7 +33,9 @@ ROUNDS, PRIOR = 2, 1000.0
 #: The most frequent words, which each task scores by itself; all others are joined to their counts.
 COMMON = 1 << 16
 
-_FILTER_BITS, _BLOCK = 22, 30_000
+#: Characters that are scored side by side; a longer word is a block of its own.
+_BLOCK = 240_000
+_FILTER_BITS = 22
 
 
 @dataclass
@@ -88,9 +90,9 @@ class PieceModel:
 
     def blocks(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, tuple]]:
         """Per block of words: their indexes, their log-probabilities, and the lattice."""
-        order = np.argsort([-len(w) for w in words], kind="stable")
-        for i in range(0, len(order), _BLOCK):
-            index = order[i:i + _BLOCK]
+        sizes = np.array([len(w) + 1 for w in words], np.int64)
+        order = np.argsort(-sizes, kind="stable")
+        for index in np.split(order, np.flatnonzero(np.diff(np.cumsum(sizes[order]) // _BLOCK)) + 1) if words else ():
             chars, ends = code_points(pa.array(["▁" + words[j] for j in index], pa.large_string()), lower=False)
             piece, logp = self._arcs(chars, ends)
             starts, sizes = ends[:-1], np.diff(ends)
