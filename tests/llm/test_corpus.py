@@ -235,6 +235,16 @@ def test_license_names_and_notices(spark):
     assert licenses.find_licenses(table(spark, docs).limit(0)).count() == 0
 
 
+def test_a_notice_has_the_label_of_its_best_match(spark):
+    notices = [(text, label) for text, label in licenses.TEMPLATES.items()]
+    docs = [(i, f"{invented(i, 30)}\n{text}.\n{invented(i + 99, 30)}") for i, (text, _) in enumerate(notices)]
+    both = "{}\n{}".format(*(text for text, label in notices if label in ("agpl-notice", "cc-by-nc-notice") and text.startswith("this work")))
+    rows = licenses.find_licenses(table(spark, [*docs, (900, both), *ODD]).coalesce(1)).collect()
+    out = {r.doc_id: [(n.label, n.containment) for n in r.notices] for r in rows}
+    assert all(out[i] == [(label, 1.0)] for i, (_, label) in enumerate(notices)), out
+    assert out[900] == [("agpl-notice", 1.0), ("cc-by-nc-notice", 1.0)]
+
+
 def test_license_notices_run_over_lines_in_close_text(spark):
     template, *_ = (t for t, label in licenses.TEMPLATES.items() if label == "mit-notice")
     wrapped = "\n".join(" * " + " ".join(template.split()[i:i + 7]) for i in range(0, 20, 7))

@@ -4,7 +4,7 @@ Two searches run in one pass over a document's words. Names of licenses are foun
 found by set similarity: a stretch of text matches a template when it holds enough of the template's distinct words and
 isn't much longer than the template. It may run over line ends, as notices are mostly wrapped. Words are ordered by their
 document frequency in the corpus, rarest first, so that a text needs a closer look only around a template's few rarest
-words.
+words. Where several templates match the same words, the best match gives the label.
 """
 
 from __future__ import annotations
@@ -34,13 +34,24 @@ TEMPLATES = {
     "license": "apache-notice",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
     "license as published by the free software foundation": "gpl-notice",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public "
+    "license as published by the free software foundation": "agpl-notice",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu lesser general public "
+    "license as published by the free software foundation": "lgpl-notice",
     "this work is licensed under the gnu general public license": "gpl-notice",
+    "this work is licensed under the gnu affero general public license": "agpl-notice",
+    "this work is licensed under the gnu lesser general public license": "lgpl-notice",
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
     "documentation files": "mit-notice",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the "
     "following conditions are met": "bsd-notice",
     "this source code form is subject to the terms of the mozilla public license": "mpl-notice",
     "this work is licensed under a creative commons attribution 4 0 international license": "cc-by-notice",
+    "this work is licensed under a creative commons attribution sharealike 4 0 international license": "cc-by-sa-notice",
+    "this work is licensed under a creative commons attribution noderivatives 4 0 international license": "cc-by-nd-notice",
+    "this work is licensed under a creative commons attribution noncommercial 4 0 international license": "cc-by-nc-notice",
+    "this work is licensed under a creative commons attribution noncommercial sharealike 4 0 international license": "cc-by-nc-sa-notice",
+    "this work is licensed under a creative commons attribution noncommercial noderivatives 4 0 international license": "cc-by-nc-nd-notice",
 }
 #: Share of a template's distinct words that a stretch of text must hold. It has at most 1 / CONTAINMENT as many words.
 CONTAINMENT = 0.8
@@ -86,10 +97,32 @@ def _distinct(places: np.ndarray, words: np.ndarray, width: int) -> np.ndarray:
     return np.arange(1, len(words) + 1) - np.cumsum(np.bincount(gone, minlength=len(words) + 1))[:-1]
 
 
-def windows(places: np.ndarray, words: np.ndarray, least: int, width: int) -> list[tuple[int, int]]:
+def best_matches(found: list[tuple[int, int, str, float, int]]) -> list[tuple[int, int, str, float, int]]:
+    """The matches (first word, last word, label, containment, distinct words) but for those that a better one of another label covers.
+
+    The higher containment is better; of equal ones, more words are. To cover is to share over half of the shorter match,
+    as notices that follow each other may share a word at the edge.
+    """
+    covers = lambda a, b: 2 * (min(a[1], b[1]) - max(a[0], b[0]) + 1) > min(a[1] - a[0], b[1] - b[0]) + 1
+    out, group, end = [], [], -1
+    for match in [*sorted(found), None]:
+        if match is None or match[0] > end:  # matches before this one overlap none of the later ones
+            kept = []
+            for m in sorted(group, key=lambda m: (-m[3], -m[4], m)):
+                if all(m[2] == k[2] or not covers(k, m) for k in kept):
+                    kept.append(m)
+            out += sorted(kept)
+            group = []
+        if match:
+            group.append(match)
+            end = max(end, match[1])
+    return out
+
+
+def windows(places: np.ndarray, words: np.ndarray, least: int, width: int) -> list[tuple[int, int, int]]:
     """Separate windows of at most ``width`` places that hold ``least`` distinct words or more, each as full as can be.
 
-    Returns the place of each window's first word, and its number of distinct words.
+    Returns the place of each window's first word, its number of distinct words, and the place of its last word.
     """
     if len(words) < least:
         return []
@@ -100,7 +133,7 @@ def windows(places: np.ndarray, words: np.ndarray, least: int, width: int) -> li
     found, last, best = [], {}, None  # last: where each word was seen last, the longest ago first
     for place, word in zip(places[close].tolist(), words[close].tolist()):
         if best and place >= best[0] + width:
-            found.append(best[:2])
+            found.append(best)
             last, best = {w: p for w, p in last.items() if p > best[2]}, None
         last.pop(word, None)
         last[word] = place
@@ -108,7 +141,7 @@ def windows(places: np.ndarray, words: np.ndarray, least: int, width: int) -> li
             del last[next(iter(last))]
         if len(last) >= (best[1] + 1 if best else least):
             best = first, len(last), place
-    return found + ([best[:2]] if best else [])
+    return found + ([best] if best else [])
 
 
 def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES,
@@ -146,9 +179,10 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
                     continue
                 near = np.flatnonzero(member[words])
                 near = near[_near(places[near], rarest, width)]
-                for place, n in windows(places[near], words[near], least, width):
-                    found.append((int(at[np.searchsorted(places, place)]), label, n / size))
-            return sorted(found, key=lambda f: f[0])
+                for place, n, last in windows(places[near], words[near], least, width):
+                    first, last = (int(at[np.searchsorted(places, p)]) for p in (place, last))
+                    found.append((first, last, label, n / size, n))
+            return [(first, label, share) for first, _, label, share, _ in best_matches(found)]
 
         def work(part: pa.RecordBatch) -> list[pa.Array]:
             lines, first = _lines(part.column("text"))
