@@ -13,7 +13,7 @@ from valora.operators.validate import validate_updates
 from valora.plans.feed import upsert_registry
 from valora.sources import versioned
 from valora.sources.registry import compact
-from valora.streaming.feed import merge_stream, registry_table, run_to_end, validate_stream
+from valora.streaming.feed import feed_stream, merge_stream, registry_table, run_to_end, stream_validate_updates, validate_stream
 
 
 @pytest.fixture(scope="module")
@@ -74,3 +74,13 @@ def test_validation_stream_restart_equals_batch(spark, split_feed):
     want = validate_updates(feed)
     rows = lambda df: Counter((r["update_id"], r["drug_id"], r["accepted"], tuple(r["reasons"])) for r in df.collect())
     assert rows(got) == rows(want)
+
+
+def test_feed_may_be_one_file_or_a_folder_of_files(spark, small, split_feed):
+    feed, _ = split_feed
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    feed.repartition(3).write.parquet(os.path.join(folder, "drug_updates.parquet"))
+    want = validate_updates(feed).count()
+    for source in (small, folder):
+        assert feed_stream(spark, source).isStreaming
+        assert stream_validate_updates(spark, source).count() == want

@@ -11,17 +11,17 @@ from valora.operators import registry as reg
 from valora.operators.validate import with_update_checks
 from valora.session import output_dir
 from valora.sources.registry import append_changes, ensure_registry, registry_state
-from valora.sources.tables import read_table
+from valora.sources.tables import read_table, table_path
 
 
 def feed_stream(spark: SparkSession, folder: str, name: str = "drug_updates",
                 files_per_batch: int | None = None) -> DataFrame:
-    """``<folder>/<name>.parquet`` read as a stream of files (the table's own schema)."""
-    schema = read_table(spark, folder, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """``<folder>/<name>.parquet``, one file or a folder of them, read as a stream of files (the table's own schema)."""
+    reader = spark.readStream.schema(read_table(spark, folder, name).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # A stream takes a single file only from a pattern, so the name is written as one.
+    return reader.parquet(table_path(folder, f"{{{name}}}"))
 
 
 def run_to_end(query) -> None:
