@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from valora.operators import boosting
@@ -13,7 +14,7 @@ from valora.operators.joins import join_ingredients, join_packaging
 from valora.operators.metrics import regression_metrics
 from valora.operators.registry import apply_updates, initial_state, merge_state, visible
 from valora.operators.splits import holdout_split
-from valora.operators.text_models import fit_text_model
+from valora.operators.text_models import fit_text_model, moments
 from valora.operators.tuning import GaussianProcess, best_trial, draw_random
 from valora.spec import FACT_COLUMNS, PACKAGING_FEATURES
 
@@ -113,6 +114,14 @@ def test_tfidf_and_whitened_components(spark):
     assert np.allclose(np.cov(vecs, rowvar=False), np.eye(3), atol=1e-9)
 
 
+def test_moments_count_each_row_of_a_text(spark):
+    vectors, counts = np.array([[0.6, 0.8, 0.0], [0.0, 0.0, 1.0], [0.0, 0.0, 0.0]]), [3, 2, 4]
+    texts = spark.createDataFrame([(Vectors.sparse(3, {i: v for i, v in enumerate(x) if v}), n) for x, n in zip(vectors.tolist(), counts)], ["v", "n"])
+    mean, covariance = moments(texts, "v", 3)
+    rows = np.repeat(vectors, counts, axis=0)
+    assert np.allclose(mean, rows.mean(0)) and np.allclose(covariance, np.cov(rows, rowvar=False))
+
+
 def test_registry_merge_order_free_and_idempotent(spark):
     # Made-up facts and change feed for the test.
     facts = spark.createDataFrame(
