@@ -5,6 +5,7 @@ import tempfile
 
 import pytest
 
+from valora.operators import encode
 from valora.plans import features, reports, training
 from valora.plans import model as M
 from valora.plans.preparation import scoring_rows
@@ -64,3 +65,9 @@ def test_scoring_fails_without_a_saved_model(spark, small):
 def test_funnel_reads_each_table_once(spark, small):
     plan = reports.prepare_funnel_report(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 3
+
+
+def test_ordinary_dictionaries_shuffle_no_rows(spark):
+    values = spark.createDataFrame([("a",), ("b",)], "c string")
+    encoded = encode.fit_category_dictionary(values, ["c"]).transform(values)
+    assert "SortMergeJoin" not in encoded._jdf.queryExecution().executedPlan().toString()
