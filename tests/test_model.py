@@ -16,6 +16,7 @@ from valora.operators.featurize import FeatureSpec, featurizer_parts, fit_featur
 from valora.operators.metrics import mape
 from valora.operators.numbering import with_positions
 from valora.operators.tuning import Budget
+from valora.plans import features, training
 from valora.plans import model as M
 from valora.plans.preparation import scoring_rows, training_rows
 from valora.sources import models as store_io
@@ -116,3 +117,17 @@ def test_train_save_load_and_score(spark, small):
     missing = rows.withColumns({c: F.lit(None).cast("double") for c in state["numeric"]})
     altered, own = (M.score(spark, missing, f"{root}/models", v).agg(F.sum("price")).first()[0] for v in ("altered", "tiny"))
     assert altered != pytest.approx(own)
+
+
+def test_text_features_follow_the_texts(spark, small):
+    """Rows to score and training rows with the same text have the same features, and a design keeps rows, not vectors."""
+    d = training.design(spark, small)
+    assert "features" not in d.rows.columns and d.table.count() == d.rows.count()
+    name = features.feature_prefix("active_ingredient") + "_0"
+    values = {}
+    for job in (features.text_features, features.apply_text_models):
+        for r in job(spark, small).where(F.col("feature") == name).collect():
+            values.setdefault(r["active_ingredient"], set()).add(r["value"])
+    assert len(values) > 1 and all(len(v) == 1 for v in values.values())
+    white = features.whitened_components(spark, small).where("column_name = 'active_ingredient' and component = 0").collect()
+    assert all(values[r["text"]] == {r["value"]} for r in white)
