@@ -4,7 +4,7 @@ import pytest
 
 from test_plans import plan
 from valora.operators import prepare
-from valora.plans import preparation
+from valora.plans import features, preparation, reports, training
 from valora.spec import PACKAGING_FEATURES
 
 
@@ -16,5 +16,13 @@ def test_counted_rows_stand_for_the_prepared_rows(spark, small, counted, joined)
     assert wanted.exceptAll(found).isEmpty() and found.exceptAll(wanted).isEmpty()
 
 
+@pytest.mark.parametrize("job", [
+    features.apply_text_models,
+])
+def test_no_row_for_each_packaging_row(spark, small, monkeypatch, job):
+    monkeypatch.setattr(prepare, "prepare_rows", lambda *_, **__: pytest.fail("joined packaging's features to the facts"))
+    assert not job(spark, small).isEmpty()
+
+
 def test_facts_are_dealt_by_drug_before_they_are_compared(spark, small):
     assert "hashpartitioning(_drug" in plan(preparation.scoring_rows(spark, small))

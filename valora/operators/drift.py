@@ -14,23 +14,32 @@ PARTS = 10
 FLOOR = 0.0001
 
 
-def _value_counts(rows: DataFrame, numeric: list[str], categorical: list[str], side: str) -> DataFrame:
-    """How many rows have each value of each feature, in one pass over the rows."""
+def value_counts(rows: DataFrame, numeric: list[str], categorical: list[str], count: str | None = None) -> DataFrame:
+    """How many rows have each value of each feature: feature, number, text, n.
+
+    One pass over the rows; the column ``count``, if any, tells how many rows each stands for.
+    """
     cell = lambda c, number, text: F.struct(F.lit(c).alias("feature"), number.cast("double").alias("number"), text.cast("string").alias("text"))
     cells = [cell(c, F.col(c), F.lit(None)) for c in numeric] + [cell(c, F.lit(None), F.col(c)) for c in categorical]
-    return (rows.select(F.explode(F.array(*cells)).alias("cell")).groupBy("cell.feature", "cell.number", "cell.text")
-            .agg(F.count("*").alias("n")).withColumn("side", F.lit(side)))
+    n = F.lit(1) if count is None else F.col(count)
+    return (rows.select(F.explode(F.array(*cells)).alias("cell"), n.alias("rows")).groupBy("cell.feature", "cell.number", "cell.text")
+            .agg(F.sum("rows").alias("n")))
 
 
 def feature_drift(training: DataFrame, current: DataFrame, numeric: list[str], categorical: list[str]) -> DataFrame:
-    """The population stability index of each feature: feature, psi.
+    """The population stability index of each feature: feature, psi."""
+    return drift_of_counts(value_counts(training, numeric, categorical), value_counts(current, numeric, categorical))
+
+
+def drift_of_counts(training: DataFrame, current: DataFrame) -> DataFrame:
+    """The population stability index of each feature in two tables of `value_counts`: feature, psi.
 
     A category's values are its bins, NULL among them. A numeric feature has a bin for NULL and one for each range
     between cuts, the upper cut included; a cut is the smallest training value with a tenth, two tenths, ... of the
     training values at or below it. Shares below `FLOOR` count as that much; bins without any row don't count.
     """
     ensure_checkpoint_dir(training.sparkSession)
-    counts = (_value_counts(training, numeric, categorical, "p").unionByName(_value_counts(current, numeric, categorical, "q"))
+    counts = (training.withColumn("side", F.lit("p")).unionByName(current.withColumn("side", F.lit("q")))
               .groupBy("feature", "number", "text").pivot("side", ["p", "q"]).agg(F.sum("n")).fillna(0, ["p", "q"])).checkpoint()
     known = with_running_total(counts.where("number is not null and p > 0").select("feature", "number", "p"), "feature", "number", "p", "upto")
     totals = known.groupBy(F.col("feature").alias("_feature")).agg(F.max("upto").alias("_all"))

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valora.functions.text import normalize_ws
 from valora.operators import comparables
 from valora.operators import reports as rep
-from valora.operators.dedupe import dedupe_packaging, distinct_ingredients
+from valora.operators.dedupe import DRUG_KEY, dedupe_packaging, distinct_by_drug
+from valora.operators.drift import drift_of_counts, value_counts
+from valora.operators.dedupe import distinct_ingredients
 from valora.operators.drift import feature_drift
+from valora.plans.preparation import scoring_rows
+from valora.operators.prepare import counted_packaging
 from valora.operators.splits import is_test
-from valora.plans.preparation import scoring_rows, training_rows
+from valora.plans.preparation import counted_scoring_rows, counted_training_rows, training_rows
 from valora.plans import sqlparts as _q
 from valora.sources.tables import read_table
-from valora.spec import CATEGORY_COLUMNS, NUMERIC_FEATURES
+from valora.spec import CATEGORY_COLUMNS, FACT_FEATURES, NUMERIC_FEATURES, PACKAGING_FEATURES
 
 
 def category_value_counts(spark: SparkSession, folder: str) -> DataFrame:
