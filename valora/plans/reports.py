@@ -38,7 +38,19 @@ def comparable_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """How far the features of the drugs to score are from those that models are trained on."""
-    return feature_drift(training_rows(spark, folder), scoring_rows(spark, folder), NUMERIC_FEATURES, CATEGORY_COLUMNS)
+    packaging = read_table(spark, folder, "packaging")
+
+    def counts(rows: DataFrame, packaging_join: str) -> DataFrame:
+        packs = counted_packaging(rows, packaging, packaging_join)
+        return value_counts(rows, FACT_FEATURES, CATEGORY_COLUMNS, "n").unionByName(value_counts(packs, PACKAGING_FEATURES, [], "n"))
+
+    sides = [rows.select("n", "lower_description", *FACT_FEATURES, *CATEGORY_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+             for rows in (counted_training_rows(spark, folder), counted_scoring_rows(spark, folder))]
+    try:
+        return drift_of_counts(counts(sides[0], "inner"), counts(sides[1], "left"))  # which keeps the counts, not the rows
+    finally:
+        for rows in sides:
+            rows.unpersist()
 
 
 def packaging_match_report(spark: SparkSession, folder: str) -> DataFrame:
