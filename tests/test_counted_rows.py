@@ -26,5 +26,10 @@ def test_no_row_for_each_packaging_row(spark, small, monkeypatch, job):
     assert not job(spark, small).isEmpty()
 
 
+def test_filling_joins_packaging_to_the_scoring_rows_only(spark, small, monkeypatch):
+    monkeypatch.setattr(prepare, "prepare_training_rows", lambda *_, **__: pytest.fail("joined packaging's features to training facts"))
+    assert not features.apply_fill_values(spark, small).isEmpty()
+
+
 def test_facts_are_dealt_by_drug_before_they_are_compared(spark, small):
     assert "hashpartitioning(_drug" in plan(preparation.scoring_rows(spark, small))
