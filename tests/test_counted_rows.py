@@ -20,6 +20,7 @@ def test_counted_rows_stand_for_the_prepared_rows(spark, small, counted, joined)
     features.apply_text_models,
     reports.feature_drift_report,
     features.encode_categories,
+    features.guard_unseen_categories,
 ])
 def test_no_row_for_each_packaging_row(spark, small, monkeypatch, job):
     monkeypatch.setattr(prepare, "prepare_rows", lambda *_, **__: pytest.fail("joined packaging's features to the facts"))
