@@ -21,6 +21,7 @@ def test_counted_rows_stand_for_the_prepared_rows(spark, small, counted, joined)
     reports.feature_drift_report,
     features.encode_categories,
     features.guard_unseen_categories,
+    reports.split_balance_report,
 ])
 def test_no_row_for_each_packaging_row(spark, small, monkeypatch, job):
     monkeypatch.setattr(prepare, "prepare_rows", lambda *_, **__: pytest.fail("joined packaging's features to the facts"))

@@ -84,10 +84,11 @@ def feature_null_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_balance_report(spark: SparkSession, folder: str) -> DataFrame:
-    rows = training_rows(spark, folder).where(F.col("price") > 0)
-    rows = rows.withColumn("split", F.when(is_test(), "test").otherwise("train"))
-    return rows.groupBy("split", "dosage_form").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("drug_id").alias("n_drugs"))
+    rows = counted_training_rows(spark, folder).where(F.col("price") > 0)
+    # A row for each drug and form, so that counting drugs needs no distinct.
+    drugs = rows.groupBy("drug_id", "dosage_form").agg(F.sum("n").alias("n"))
+    drugs = drugs.withColumn("split", F.when(is_test(), "test").otherwise("train"))
+    return drugs.groupBy("split", "dosage_form").agg(F.sum("n").alias("n_rows"), F.count("drug_id").alias("n_drugs"))
 
 
 def prepare_funnel_report(spark: SparkSession, folder: str) -> DataFrame:
