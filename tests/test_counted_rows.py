@@ -37,3 +37,7 @@ def test_filling_joins_packaging_to_the_scoring_rows_only(spark, small, monkeypa
 
 def test_facts_are_dealt_by_drug_before_they_are_compared(spark, small):
     assert "hashpartitioning(_drug" in plan(preparation.scoring_rows(spark, small))
+
+
+def test_the_funnel_counts_drugs_without_a_distinct(spark, small):
+    assert "Expand" not in plan(reports.prepare_funnel_report(spark, small))

@@ -11,9 +11,6 @@ from valora.operators import comparables
 from valora.operators import reports as rep
 from valora.operators.dedupe import DRUG_KEY, dedupe_packaging, distinct_by_drug
 from valora.operators.drift import drift_of_counts, value_counts
-from valora.operators.dedupe import distinct_ingredients
-from valora.operators.drift import feature_drift
-from valora.plans.preparation import scoring_rows
 from valora.operators.prepare import counted_packaging
 from valora.operators.splits import is_test
 from valora.plans.preparation import counted_scoring_rows, counted_training_rows, training_rows
@@ -95,15 +92,16 @@ def prepare_funnel_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and drugs after each preparation stage.
 
     Each fact carries the number of its matches, so that one aggregate over the
-    facts counts every stage and no joined row is made.
+    facts counts every stage and no joined row is made. Facts are summed by drug
+    first, so that counting drugs needs no distinct.
     """
-    facts = read_table(spark, folder, "drugs_train").distinct()
-    f = facts.select("drug_id", "price", normalize_ws("description").alias("lower_description"))
+    facts = distinct_by_drug(read_table(spark, folder, "drugs_train"))
+    f = facts.select(DRUG_KEY, "drug_id", "price", normalize_ws("description").alias("lower_description"))
     packs = dedupe_packaging(read_table(spark, folder, "packaging")).groupBy("lower_description").agg(
         F.count(F.lit(1)).alias("n_packs"))
-    ings = distinct_ingredients(read_table(spark, folder, "ingredients")).groupBy(F.col("drug_id").alias("_id")).agg(
-        F.count(F.lit(1)).alias("n_ings"))
-    f = f.join(packs, "lower_description", "left").join(ings, F.col("drug_id").eqNullSafe(F.col("_id")), "left")
+    ings = distinct_by_drug(read_table(spark, folder, "ingredients").select("drug_id", "active_ingredient"))
+    ings = ings.groupBy(DRUG_KEY).agg(F.count(F.lit(1)).alias("n_ings"))
+    f = f.join(ings, DRUG_KEY, "left").join(packs, "lower_description", "left")
     one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
     packed = F.coalesce("n_packs", none)
     joined = packed * F.coalesce("n_ings", none)
@@ -114,8 +112,9 @@ def prepare_funnel_report(spark: SparkSession, folder: str) -> DataFrame:
         "ingredient_join": joined,
         "positive_price": F.when(F.col("price") > 0, joined).otherwise(none),
     }
-    totals = f.agg(*[total for name, n in stages.items() for total in (
-        F.coalesce(F.sum(n), none).alias(f"{name}_rows"), F.count_distinct(F.when(n > 0, F.col("drug_id"))).alias(f"{name}_drugs"))])
+    drugs = f.groupBy(DRUG_KEY, "drug_id").agg(*[F.sum(n).alias(name) for name, n in stages.items()])
+    totals = drugs.agg(*[total for name in stages for total in (
+        F.coalesce(F.sum(name), none).alias(f"{name}_rows"), F.count(F.when(F.col(name) > 0, F.col("drug_id"))).alias(f"{name}_drugs"))])
     rows = [F.struct(F.lit(name).alias("stage"), F.lit(i).alias("stage_order"), F.col(f"{name}_rows").alias("n_rows"),
                      F.col(f"{name}_drugs").alias("n_drugs")) for i, name in enumerate(stages, 1)]
     return totals.select(F.inline(F.array(*rows)))
