@@ -29,6 +29,7 @@ def test_counted_rows_stand_for_the_prepared_rows(spark, small, counted, joined)
     features.approx_vocabulary_size,
     features.term_vocabulary,
     features.tfidf_weights,
+    features.top_terms_by_frequency,
 ])
 def test_no_row_for_each_packaging_row(spark, small, monkeypatch, job):
     monkeypatch.setattr(prepare, "prepare_rows", lambda *_, **__: pytest.fail("joined packaging's features to the facts"))
