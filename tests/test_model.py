@@ -7,10 +7,10 @@ import tempfile
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from valora.operators import boosting
+from valora.operators import boosting, keyed_boosting
 from valora.operators.encode import fit_category_dictionary
 from valora.operators.featurize import FeatureSpec, featurizer_parts, fit_featurizer
 from valora.operators.metrics import mape
@@ -131,3 +131,55 @@ def test_text_features_follow_the_texts(spark, small):
     assert len(values) > 1 and all(len(v) == 1 for v in values.values())
     white = features.whitened_components(spark, small).where("column_name = 'active_ingredient' and component = 0").collect()
     assert all(values[r["text"]] == {r["value"]} for r in white)
+
+
+@pytest.fixture(scope="module")
+def keyed(spark):
+    """Rows with a feature of their own and a text, the features of each text, and both as one vector."""
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(60, 5))
+    texts = spark.createDataFrame([(f"t{i}" if i else None, v.tolist()) for i, v in enumerate(vectors)], "text string, v array<double>")
+    x, t = rng.normal(size=3000), rng.integers(0, 60, 3000) * (rng.random(3000) < 0.7)
+    y = np.sin(2 * x) + vectors[t, 0] ** 2 + np.where(vectors[t, 1] > 0, x, 3) + rng.normal(size=3000) * 0.1
+    rows = spark.createDataFrame([(i, float(a), f"t{b}" if b else None, float(c)) for i, (a, b, c) in enumerate(zip(x, t, y))],
+                                 "id int, x double, text string, label double").cache()
+    joined = rows.join(texts.withColumnRenamed("text", "_t"), F.col("text").eqNullSafe(F.col("_t")))
+    return rows, {"text": texts.select("text", array_to_vector("v").alias("features"))}, joined.select(
+        "id", "label", array_to_vector(F.concat(F.array("x"), "v")).alias("features"))
+
+
+@pytest.mark.parametrize("objective", [boosting.SQUARED])
+def test_features_by_key_fit_as_well_as_vectors(keyed, objective):
+    rows, texts, vectors = keyed
+    params = boosting.TreeParams(n_estimators=5, max_depth=3, learning_rate=0.3, col_fraction=1.0, row_fraction=1.0, max_bins=32)
+    error = lambda df: df.where("id % 5 = 0").agg(F.avg(F.pow(F.col("label") - F.col("prediction"), 2))).first()[0]
+    fitted = "id % 5 != 0 and label > -0.9"
+    whole = error(boosting.fit(vectors.where(fitted), params, objective).predict(vectors))
+    booster = keyed_boosting.fit(rows.where(fitted), ["x"], texts, params, objective)
+    assert error(booster.predict(rows)) < 1.1 * whole
+    if objective == boosting.SQUARED_LOG:
+        assert booster.predict(rows).where("prediction <= -1").isEmpty()
+
+
+def test_a_keyed_fit_does_not_depend_on_how_rows_are_dealt(keyed, monkeypatch):
+    rows, texts, _ = keyed
+    params = boosting.TreeParams(n_estimators=2, max_depth=3, max_bins=32)
+    predictions = lambda df: sorted((r["id"], r["prediction"]) for r in keyed_boosting.fit(df, ["x"], texts, params).predict(rows).collect())
+    first = predictions(rows)
+    # Small blocks, and sums of two nodes at a time.
+    monkeypatch.setattr(keyed_boosting, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(keyed_boosting, "SUMS", 1)
+    again = predictions(rows.repartition(7, "x"))
+    assert len(first) == rows.count() and first == again
+
+
+def test_a_design_by_text_has_the_features_of_its_table(spark, small):
+    d = training.design(spark, small)
+    rows, own, texts = d.by_text()
+    parts = [F.array(*own)]
+    for c, table in texts.items():
+        rows = rows.join(table.select(F.col(c).alias(f"_{c}"), vector_to_array("features").alias(f"v_{c}")), F.col(c).eqNullSafe(F.col(f"_{c}")))
+        parts.append(F.col(f"v_{c}"))
+    digest = lambda df, values: df.select("drug_id", "label", F.xxhash64(F.transform(values, lambda v: F.round(v, 6) + 0.0)).alias("h"))
+    found, want = digest(rows, F.concat(*parts)), digest(d.table, vector_to_array("features"))
+    assert found.count() == want.count() and found.exceptAll(want).isEmpty()
