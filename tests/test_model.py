@@ -148,7 +148,7 @@ def keyed(spark):
         "id", "label", array_to_vector(F.concat(F.array("x"), "v")).alias("features"))
 
 
-@pytest.mark.parametrize("objective", [boosting.SQUARED])
+@pytest.mark.parametrize("objective", [boosting.SQUARED, boosting.SQUARED_LOG])
 def test_features_by_key_fit_as_well_as_vectors(keyed, objective):
     rows, texts, vectors = keyed
     params = boosting.TreeParams(n_estimators=5, max_depth=3, learning_rate=0.3, col_fraction=1.0, row_fraction=1.0, max_bins=32)
