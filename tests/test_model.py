@@ -173,6 +173,15 @@ def test_a_keyed_fit_does_not_depend_on_how_rows_are_dealt(keyed, monkeypatch):
     assert len(first) == rows.count() and first == again
 
 
+def test_rows_are_dealt_to_nodes_level_by_level():
+    """Only the rows of a node are looked at for its split, and each row reaches one node."""
+    keys = [np.array([0, 1, 2, 0, 1, 2], np.uint8), np.array([0, 0, 0, 1, 1, 1], np.uint8)]
+    sets = lambda *left: np.packbits(np.isin(np.arange(8), left))
+    levels = [{1: (0, sets(0, 2))}, {2: (1, sets(1))}]
+    found = keyed_boosting._by_node(keys, np.array([0, 1, 2, 3, 5]), levels)
+    assert {node: rows.tolist() for node, rows in found.items()} == {3: [1], 4: [3, 5], 5: [0, 2]}
+
+
 def test_a_design_by_text_has_the_features_of_its_table(spark, small):
     d = training.design(spark, small)
     rows, own, texts = d.by_text()
