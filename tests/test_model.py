@@ -173,6 +173,11 @@ def test_a_keyed_fit_does_not_depend_on_how_rows_are_dealt(keyed, monkeypatch):
     assert len(first) == rows.count() and first == again
 
 
+def test_a_common_value_leaves_the_other_values_their_bins():
+    values = np.sort(np.concatenate([np.full(900, 50.0), np.arange(100.0)]))
+    assert 28 <= len(keyed_boosting._edges(values, 32)) <= 31
+
+
 def test_rows_are_dealt_to_nodes_level_by_level():
     """Only the rows of a node are looked at for its split, and each row reaches one node."""
     keys = [np.array([0, 1, 2, 0, 1, 2], np.uint8), np.array([0, 0, 0, 1, 1, 1], np.uint8)]
